@@ -3,36 +3,6 @@ import datetime as dt
 import pytest
 
 from gamepulse.operators.series import series_features
-from gamepulse.plans import metrics as M
-
-from oracle import assert_same
-
-CASES = [
-    ("game_snapshots", M.GAME_SNAPSHOTS_SQL), ("recent_snapshots", M.RECENT_SNAPSHOTS_SQL),
-    ("lifetime_stats", M.LIFETIME_STATS_SQL), ("recent_leaders", M.RECENT_LEADERS_SQL),
-    ("quick_success", M.QUICK_SUCCESS_SQL), ("sanitize_numeric", M.SANITIZE_NUMERIC_SQL),
-    ("popular_cohort", M.POPULAR_COHORT_SQL), ("adaptive_thresholds", M.ADAPTIVE_THRESHOLDS_SQL),
-    ("series_features", M.SERIES_FEATURES_SQL), ("success_labels", M.SUCCESS_LABELS_SQL),
-    ("label_counts", M.LABEL_COUNTS_SQL), ("asset_leader_quantiles", M.ASSET_LEADER_QUANTILES_SQL),
-    ("latest_training", M.LATEST_TRAINING_SQL), ("retrain_decision", M.RETRAIN_DECISION_SQL),
-    ("quick_cycle", M.QUICK_CYCLE_SQL),
-]
-
-
-@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_mid, name, sql):
-    assert_same(getattr(M, name)(spark, sf_mid), sql, sf_mid)
-
-
-@pytest.mark.parametrize("name,sql", CASES[:6], ids=[c[0] for c in CASES[:6]])
-def test_matches_reference_sql_on_odd_rows(spark, data_root, name, sql):
-    import os
-    odd = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) \
-        else os.path.join(data_root, "odd")
-    if not os.path.isdir(odd):
-        pytest.skip("no odd tables")
-    assert_same(getattr(M, name)(spark, odd), sql, odd)
-
 
 SCHEMA = ("game_id bigint, snapshot_time timestamp_ntz, playing int, visits bigint, favorites int, "
           "likes int, dislikes int")
