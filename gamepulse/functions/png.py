@@ -1,0 +1,124 @@
+"""A small PNG reader for artwork bytes (8-bit, non-interlaced).
+
+Spark's image source reads files, not binary columns, and no codec library is
+assumed on the executors, so artwork bytes are decoded here with zlib and
+NumPy. Anything that is not a complete, supported PNG decodes to ``None`` and
+the callers use their stated defaults.
+"""
+
+from __future__ import annotations
+
+import zlib
+
+import numpy as np
+
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+
+
+def _paeth(a, b, c):
+    p = a + b - c
+    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
+    if pa <= pb and pa <= pc:
+        return a
+    return b if pb <= pc else c
+
+
+def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray | None:
+    if len(raw) < height * (stride + 1):
+        return None
+    data = np.frombuffer(raw, dtype=np.uint8, count=height * (stride + 1)).reshape(height, stride + 1)
+    out = np.zeros((height, stride), dtype=np.uint8)
+    prev = np.zeros(stride, dtype=np.int32)
+    for y in range(height):
+        ft = int(data[y, 0])
+        line = data[y, 1:].astype(np.int32)
+        if ft == 0:
+            cur = line
+        elif ft == 1:
+            cur = np.cumsum(line.reshape(-1, bpp), axis=0).reshape(-1) & 0xFF
+        elif ft == 2:
+            cur = (line + prev) & 0xFF
+        elif ft in (3, 4):
+            cur = np.zeros(stride, dtype=np.int32)
+            lst = line.tolist()
+            up = prev.tolist()
+            res = [0] * stride
+            for i in range(stride):
+                left = res[i - bpp] if i >= bpp else 0
+                if ft == 3:
+                    res[i] = (lst[i] + ((left + up[i]) >> 1)) & 0xFF
+                else:
+                    ul = up[i - bpp] if i >= bpp else 0
+                    res[i] = (lst[i] + _paeth(left, up[i], ul)) & 0xFF
+            cur = np.array(res, dtype=np.int32)
+        else:
+            return None
+        out[y] = cur.astype(np.uint8)
+        prev = cur
+    return out
+
+
+def decode_rgb(data: bytes | None) -> np.ndarray | None:
+    """PNG bytes -> ``(height, width, 3)`` uint8 RGB array, or None."""
+    if not data or len(data) < 8 or bytes(data[:8]) != SIGNATURE:
+        return None
+    data = bytes(data)
+    pos, ihdr, plte, idat = 8, None, None, []
+    while pos + 8 <= len(data):
+        length = int.from_bytes(data[pos:pos + 4], "big")
+        kind = data[pos + 4:pos + 8]
+        body = data[pos + 8:pos + 8 + length]
+        if len(body) < length:
+            return None
+        pos += 12 + length
+        if kind == b"IHDR":
+            ihdr = body
+        elif kind == b"PLTE":
+            plte = body
+        elif kind == b"IDAT":
+            idat.append(body)
+        elif kind == b"IEND":
+            break
+    if ihdr is None or len(ihdr) < 13 or not idat:
+        return None
+    width, height = int.from_bytes(ihdr[0:4], "big"), int.from_bytes(ihdr[4:8], "big")
+    depth, ctype, interlace = ihdr[8], ihdr[9], ihdr[12]
+    if width <= 0 or height <= 0 or depth != 8 or interlace != 0 or ctype not in CHANNELS:
+        return None
+    ch = CHANNELS[ctype]
+    try:
+        raw = zlib.decompress(b"".join(idat))
+    except zlib.error:
+        return None
+    px = _unfilter(raw, height, width * ch, ch)
+    if px is None:
+        return None
+    px = px.reshape(height, width, ch)
+    if ctype == 2:
+        return px
+    if ctype == 6:
+        return px[:, :, :3].copy()
+    if ctype == 0:
+        return np.repeat(px, 3, axis=2)
+    if ctype == 4:
+        return np.repeat(px[:, :, :1], 3, axis=2)
+    if plte is None or len(plte) < 3:
+        return None
+    pal = np.frombuffer(plte[: len(plte) // 3 * 3], dtype=np.uint8).reshape(-1, 3)
+    idx = px[:, :, 0]
+    if int(idx.max()) >= len(pal):
+        return None
+    return pal[idx]
+
+
+def encode_rgb(pixels: np.ndarray) -> bytes:
+    """RGB uint8 array -> PNG bytes (filter 0). Used to build artwork files."""
+    h, w, _ = pixels.shape
+    raw = b"".join(b"\x00" + pixels[y].astype(np.uint8).tobytes() for y in range(h))
+
+    def chunk(kind, body):
+        return len(body).to_bytes(4, "big") + kind + body + zlib.crc32(kind + body).to_bytes(4, "big")
+
+    ihdr = w.to_bytes(4, "big") + h.to_bytes(4, "big") + bytes([8, 2, 0, 0, 0])
+    return SIGNATURE + chunk(b"IHDR", ihdr) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
