@@ -144,29 +144,41 @@ def incoming_games(deduped: DataFrame, described: DataFrame, *, keep_listing_tex
                     .alias("description"))
 
 
+ORDER_COLUMNS = ["updated_by", "created_by"]
+
+
 def upsert_games(stored: DataFrame, incoming: DataFrame, runs: DataFrame) -> DataFrame:
     """Apply the incoming rows of the given runs, in run order, to the games table.
 
     ``runs`` holds ``run_id``, ``completed_at`` (the order) and ``run_time``.
+    The result keeps, per row, the order of the run that last updated it and
+    of the run that created it (``updated_by``, ``created_by``; NULL for rows
+    no run has touched), so applying runs in any grouping gives the same table.
     """
     r = incoming.join(runs.select("run_id", "completed_at", "run_time"), "run_id", "inner")
     order = F.struct("completed_at", "run_id")
     newest = (r.groupBy("game_id").agg(
         F.max(F.struct(order.alias("o"), "name", "description", "run_time")).alias("n"),
         F.min(F.struct(order.alias("o"), "run_time")).alias("f"))
-        .select(F.col("game_id").alias("id"), F.col("n.name").alias("i_name"),
+        .select(F.col("game_id").alias("id"), F.col("n.o").alias("i_upd"), F.col("n.name").alias("i_name"),
                 F.col("n.description").alias("i_description"), F.col("n.run_time").alias("i_updated"),
-                F.col("f.run_time").alias("i_created"), F.lit(True).alias("__in")))
-    s = stored.select(*GAME_COLUMNS, F.lit(True).alias("__st"))
+                F.col("f.o").alias("i_cre"), F.col("f.run_time").alias("i_created"), F.lit(True).alias("__in")))
+    order_type = "struct<completed_at: timestamp_ntz, run_id: string>"
+    extra = [F.col(c) if c in stored.columns else F.lit(None).cast(order_type).alias(c) for c in ORDER_COLUMNS]
+    s = stored.select(*GAME_COLUMNS, *extra, F.lit(True).alias("__st"))
     j = s.join(newest, "id", "full_outer")
     hit = F.coalesce(F.col("__in"), F.lit(False))
     old = F.coalesce(F.col("__st"), F.lit(False))
+    wins = hit & (F.col("updated_by").isNull() | (F.col("i_upd") > F.col("updated_by")))
+    earlier = hit & (~old | (F.col("created_by").isNotNull() & (F.col("i_cre") < F.col("created_by"))))
     return j.select(
         "id",
-        F.when(hit, F.col("i_name")).otherwise(F.col("name")).alias("name"),
-        F.when(hit, F.col("i_description")).otherwise(F.col("description")).alias("description"),
-        F.when(old, F.col("created_at")).otherwise(F.col("i_created")).alias("created_at"),
-        F.when(hit, F.col("i_updated")).otherwise(F.col("updated_at")).alias("updated_at"))
+        F.when(wins, F.col("i_name")).otherwise(F.col("name")).alias("name"),
+        F.when(wins, F.col("i_description")).otherwise(F.col("description")).alias("description"),
+        F.when(earlier, F.col("i_created")).otherwise(F.col("created_at")).alias("created_at"),
+        F.when(wins, F.col("i_updated")).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(wins, F.col("i_upd")).otherwise(F.col("updated_by")).alias("updated_by"),
+        F.when(earlier, F.col("i_cre")).otherwise(F.col("created_by")).alias("created_by"))
 
 
 def within_time_range(snapshots: DataFrame, probe: DataFrame, col: str = "snapshot_time") -> DataFrame:

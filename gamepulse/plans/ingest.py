@@ -35,6 +35,10 @@ class IngestJob:
         self.log_path = f"{self.root}/ingest_log"
 
     def games(self) -> DataFrame:
+        """The current games table."""
+        return self._games_with_order().select(*I.GAME_COLUMNS)
+
+    def _games_with_order(self) -> DataFrame:
         g = self.games_table.read()
         return g if g is not None else self.tables.games.select(*I.GAME_COLUMNS)
 
@@ -59,7 +63,7 @@ class IngestJob:
         self.quarantine_pages.append(R.unparsable_pages(todo))
         parts = I.run_inputs(todo, files)
         incoming = I.incoming_games(parts["deduped"], parts["described"], keep_listing_text=True)
-        new_games = I.upsert_games(self.games(), incoming, runs)
+        new_games = I.upsert_games(self._games_with_order(), incoming, runs)
         appended = I.new_snapshots(self.snapshots(), parts["assembled"], runs).cache()
         report = I.run_report(runs, parts["catalog"], parts["deduped"], appended, parts["assembled"]).cache()
         report.count()

@@ -33,3 +33,22 @@ class Tables:
         if name in TABLES:
             return load(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+
+def stream(spark: SparkSession, data_dir: str, name: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table read as a stream of its files.
+
+    A table stored as a folder of Parquet files streams that folder; a table
+    stored as one file streams its parent folder filtered to that file name.
+    """
+    from gamepulse.sources.store import filesystem
+
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    r = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    fs, p = filesystem(spark, path)
+    if fs.getFileStatus(p).isDirectory():
+        return r.parquet(path)
+    return r.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
