@@ -82,7 +82,13 @@ def measure_assets(assets: DataFrame, *, trend_stride: int = 50, model_stride: i
                 rows.append(m)
             yield pd.DataFrame(rows, columns=names)
 
-    return assets.select("image_hash", "content").mapInPandas(run, FEATURE_SCHEMA)
+    # Decoding is CPU-bound while the distinct-image table is small in bytes,
+    # so adaptive coalescing would pack it into a few tasks (a hash repartition
+    # on image_hash is folded into the aggregate's shuffle and coalesced too).
+    # A round-robin repartition of the deduplicated rows keeps every core busy;
+    # Spark sorts before it, so a retried task sees the same rows.
+    n = int(assets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return assets.select("image_hash", "content").repartition(n).mapInPandas(run, FEATURE_SCHEMA)
 
 
 def with_faces(features: DataFrame, faces: DataFrame | None = None) -> DataFrame:
