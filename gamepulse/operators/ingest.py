@@ -184,12 +184,14 @@ def upsert_games(stored: DataFrame, incoming: DataFrame, runs: DataFrame) -> Dat
 def within_time_range(snapshots: DataFrame, probe: DataFrame, col: str = "snapshot_time") -> DataFrame:
     """Stored rows inside the probe's time range, filtered before any shuffle.
 
-    The range is a one-row aggregate of the (small) probe, broadcast to the scan.
+    The range is a one-row aggregate of the (small) probe, fetched first so the
+    filter is literal: it reaches the Parquet scan, where row-group statistics
+    and day partitions skip the older history instead of reading all of it.
     """
-    bounds = probe.agg(F.min(col).alias("__lo"), F.max(col).alias("__hi"))
-    return (snapshots.crossJoin(F.broadcast(bounds))
-            .where((F.col("snapshot_time") >= F.col("__lo")) & (F.col("snapshot_time") <= F.col("__hi")))
-            .drop("__lo", "__hi"))
+    lo, hi = probe.agg(F.min(col), F.max(col)).first()
+    if lo is None:
+        return snapshots.where(F.lit(False))
+    return snapshots.where((F.col("snapshot_time") >= F.lit(lo)) & (F.col("snapshot_time") <= F.lit(hi)))
 
 
 def new_snapshots(stored: DataFrame, assembled: DataFrame, runs: DataFrame) -> DataFrame:
