@@ -10,8 +10,6 @@ library is not claimed.
 from __future__ import annotations
 
 import hashlib
-from collections import deque
-
 import numpy as np
 
 from gamepulse.functions.png import decode_rgb
@@ -88,19 +86,14 @@ def canny(g: np.ndarray, low: float = 50, high: float = 150) -> np.ndarray:
                          np.where(vert, (c > up) & (c >= down), (c > diag_a) & (c > diag_b)))
     cand = local_max & (c > low)
     strong = cand & (c > high)
-    edges = np.zeros_like(cand)
-    q = deque(zip(*np.nonzero(strong)))
-    for y, x in q:
-        edges[y, x] = True
-    while q:
-        y, x = q.popleft()
-        for dy in (-1, 0, 1):
-            for dx in (-1, 0, 1):
-                yy, xx = y + dy, x + dx
-                if 0 <= yy < h and 0 <= xx < w and cand[yy, xx] and not edges[yy, xx]:
-                    edges[yy, xx] = True
-                    q.append((yy, xx))
-    return edges
+    return hysteresis(cand, strong)
+
+
+def hysteresis(cand: np.ndarray, strong: np.ndarray) -> np.ndarray:
+    """The 8-connected candidate regions that hold a strong pixel."""
+    labels, _ = components(cand, eight=True)
+    keep = np.unique(labels[strong & cand])
+    return np.isin(labels, keep[keep > 0])
 
 
 def _window_extreme(a: np.ndarray, k: int, fn, fill: float) -> np.ndarray:
@@ -116,27 +109,58 @@ def _window_extreme(a: np.ndarray, k: int, fn, fill: float) -> np.ndarray:
     return out
 
 
-def _components(mask: np.ndarray, eight: bool):
+def _runs(mask: np.ndarray):
+    """Row, start and end (exclusive) of every horizontal run of True pixels, in raster order."""
+    h, w = mask.shape
+    padded = np.zeros((h, w + 2), dtype=np.int8)
+    padded[:, 1:-1] = mask
+    d = np.diff(padded, axis=1)
+    rows, starts = np.nonzero(d == 1)
+    _, ends = np.nonzero(d == -1)
+    return rows, starts, ends
+
+
+def components(mask: np.ndarray, eight: bool):
+    """Connected-component labels (1..n, 0 for background) and n, vectorised over row runs.
+
+    Runs on adjacent rows that touch (overlap, or meet diagonally for
+    8-connectivity) are joined by a hook-and-compress union-find in NumPy, so
+    the work grows with the number of runs rather than with Python steps per
+    pixel.
+    """
     h, w = mask.shape
     labels = np.zeros((h, w), dtype=np.int32)
-    steps = [(-1, 0), (1, 0), (0, -1), (0, 1)]
-    if eight:
-        steps += [(-1, -1), (-1, 1), (1, -1), (1, 1)]
-    n = 0
-    for y0, x0 in zip(*np.nonzero(mask)):
-        if labels[y0, x0]:
-            continue
-        n += 1
-        labels[y0, x0] = n
-        q = deque([(y0, x0)])
-        while q:
-            y, x = q.popleft()
-            for dy, dx in steps:
-                yy, xx = y + dy, x + dx
-                if 0 <= yy < h and 0 <= xx < w and mask[yy, xx] and not labels[yy, xx]:
-                    labels[yy, xx] = n
-                    q.append((yy, xx))
-    return labels, n
+    rows, starts, ends = _runs(mask)
+    n_runs = len(rows)
+    if n_runs == 0:
+        return labels, 0
+    k = 1 if eight else 0
+    stride = w + 2
+    g_start, g_end = rows * stride + starts, rows * stride + ends
+    # Runs of the next row that touch each run: ends past start - k and starts before end + k.
+    lo = np.searchsorted(g_end, g_start + stride - k, side="right")
+    hi = np.searchsorted(g_start, g_end + stride + k, side="left")
+    counts = np.maximum(hi - lo, 0)
+    a = np.repeat(np.arange(n_runs), counts)
+    b = np.repeat(lo - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    parent = np.arange(n_runs)
+    while len(a):
+        pa, pb = parent[a], parent[b]
+        if (pa == pb).all():
+            break
+        m = np.minimum(pa, pb)
+        np.minimum.at(parent, pa, m)
+        np.minimum.at(parent, pb, m)
+        while True:
+            nxt = parent[parent]
+            if (nxt == parent).all():
+                break
+            parent = nxt
+    roots, run_label = np.unique(parent, return_inverse=True)
+    lengths = ends - starts
+    offsets = np.repeat(rows * w + starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+    labels.ravel()[offsets] = np.repeat(run_label + 1, lengths)
+    return labels, len(roots)
 
 
 def text_regions(g: np.ndarray, kernel: int = 18, min_aspect: float = 0.2, max_aspect: float = 5.0,
@@ -153,23 +177,31 @@ def text_regions(g: np.ndarray, kernel: int = 18, min_aspect: float = 0.2, max_a
     border = np.zeros_like(bg)
     border[0, :] = border[-1, :] = True
     border[:, 0] = border[:, -1] = True
-    bl, _ = _components(bg, eight=False)
-    outside_labels = set(np.unique(bl[border & bg]).tolist()) - {0}
-    outside = np.isin(bl, list(outside_labels)) if outside_labels else np.zeros_like(bg)
+    bl, _ = components(bg, eight=False)
+    outside_labels = np.unique(bl[border & bg])
+    outside = np.isin(bl, outside_labels[outside_labels > 0])
     filled = ~outside
-    labels, n = _components(filled, eight=True)
-    count = 0
+    labels, n = components(filled, eight=True)
+    if n == 0:
+        return 0
     padded_out = np.pad(outside, 1, mode="constant", constant_values=True)
     touches = (padded_out[:-2, 1:-1] | padded_out[2:, 1:-1] | padded_out[1:-1, :-2] | padded_out[1:-1, 2:])
-    for lab in range(1, n + 1):
-        ys, xs = np.nonzero(labels == lab)
-        bw, bh = xs.max() - xs.min() + 1, ys.max() - ys.min() + 1
-        boundary = int(touches[ys, xs].sum())
-        area = len(ys) - boundary / 2.0 - 1.0
-        aspect = bw / bh if bh > 0 else 0
-        if min_aspect < aspect < max_aspect and area > min_area:
-            count += 1
-    return count
+    flat = labels.ravel()
+    inside = flat > 0
+    lab = flat[inside]
+    ys, xs = np.divmod(np.flatnonzero(inside), w)
+    size = np.bincount(lab, minlength=n + 1)[1:]
+    boundary = np.bincount(lab, weights=touches.ravel()[inside], minlength=n + 1)[1:]
+    big = h + w
+    x_lo, x_hi, y_lo, y_hi = (np.full(n + 1, big), np.full(n + 1, -1), np.full(n + 1, big), np.full(n + 1, -1))
+    np.minimum.at(x_lo, lab, xs)
+    np.maximum.at(x_hi, lab, xs)
+    np.minimum.at(y_lo, lab, ys)
+    np.maximum.at(y_hi, lab, ys)
+    bw, bh = (x_hi - x_lo + 1)[1:], (y_hi - y_lo + 1)[1:]
+    area = size - boundary / 2.0 - 1.0
+    aspect = bw / bh
+    return int(((min_aspect < aspect) & (aspect < max_aspect) & (area > min_area)).sum())
 
 
 def dominant_colors(pixels: np.ndarray, seed_text: str, k: int = 5, sample: int = 1000, rounds: int = 50):
