@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -30,3 +30,69 @@ def exact_quantile(col: Column | str, q: float) -> Column:
 def safe_ratio(num: Column, den: Column, default: float) -> Column:
     """num / den, or ``default`` when the denominator is 0 or either side is NULL."""
     return F.coalesce(F.try_divide(num, F.when(den != 0, den)), F.lit(float(default)))
+
+
+def banded_quantiles(df, columns: list[str], q: float, *, accuracy: int = 100000) -> dict[str, float | None]:
+    """Exact quantiles (linear interpolation between closest ranks, NULLs ignored) without one big buffer.
+
+    ``percentile`` keeps a value -> count map of the whole column in one final
+    task. Here an approximate quantile with rank error at most n / accuracy
+    bounds a band of values around the two wanted ranks; only the band's
+    distinct values are ranked (per column, in Spark), with the count of
+    values below the band as their offset. The band holds about
+    4 * n / accuracy values whatever the table's size. A column whose ranks
+    are not inside its band, or that holds NaN, takes the plain exact
+    aggregate instead, so the answer is always exact.
+    """
+    import math
+
+    counts = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)],
+                    *[F.count_if(F.isnan(c)).alias(f"nan{i}") for i, c in enumerate(columns)]).first()
+    out: dict[str, float | None] = {}
+    plans = {}
+    for i, c in enumerate(columns):
+        n, nans = counts[f"n{i}"], counts[f"nan{i}"]
+        if n == 0:
+            out[c] = None
+            continue
+        if nans:
+            continue
+        pos = q * (n - 1)
+        lo, hi = math.floor(pos), math.ceil(pos)
+        err = math.ceil(n / accuracy) + 1
+        plans[c] = (n, pos, lo, hi, max(0.0, (lo - 2 * err) / n), min(1.0, (hi + 2 * err) / n))
+    if plans:
+        edges = df.agg(*[F.percentile_approx(F.col(c).cast("double"), F.array(F.lit(p[4]), F.lit(p[5])), accuracy)
+                         .alias(c) for c, p in plans.items()]).first()
+        bands = {c: (float(edges[c][0]), float(edges[c][1])) for c in plans}
+        below = df.agg(*[F.count_if(F.col(c).cast("double") < F.lit(bands[c][0])).alias(c) for c in plans]).first()
+        long = df.select(F.explode(F.array(*[
+            F.when(F.col(c).cast("double").between(bands[c][0], bands[c][1]),
+                   F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")))
+            for c in plans])).alias("r")).where(F.col("r").isNotNull()).select("r.name", "r.value")
+        grouped = long.groupBy("name", "value").agg(F.count(F.lit(1)).alias("k"))
+        w = Window.partitionBy("name").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = grouped.withColumn("upto", F.sum("k").over(w))
+        offsets = F.create_map(*[x for c in plans for x in (F.lit(c), F.lit(int(below[c])))])
+        targets = F.create_map(*[x for c in plans for x in (F.lit(c), F.array(F.lit(plans[c][2]), F.lit(plans[c][3])))])
+        ranked = ranked.withColumn("first", offsets[F.col("name")] + F.col("upto") - F.col("k")).withColumn(
+            "last", offsets[F.col("name")] + F.col("upto") - 1)
+        hits = ranked.where((F.col("first") <= F.element_at(targets[F.col("name")], 1))
+                            & (F.col("last") >= F.element_at(targets[F.col("name")], 1))
+                            | (F.col("first") <= F.element_at(targets[F.col("name")], 2))
+                            & (F.col("last") >= F.element_at(targets[F.col("name")], 2)))
+        found: dict[str, dict[int, float]] = {}
+        for r in hits.select("name", "value", "first", "last").collect():
+            n, pos, lo, hi = plans[r["name"]][:4]
+            for rank in (lo, hi):
+                if r["first"] <= rank <= r["last"]:
+                    found.setdefault(r["name"], {})[rank] = r["value"]
+        for c, (n, pos, lo, hi, _, _) in plans.items():
+            f = found.get(c, {})
+            if lo in f and hi in f and int(below[c]) <= lo:
+                out[c] = f[lo] + (pos - lo) * (f[hi] - f[lo])
+    rest = [c for c in columns if c not in out]
+    if rest:
+        exact = df.agg(*[F.percentile(F.col(c), q).alias(c) for c in rest]).first()
+        out.update({c: (float(exact[c]) if exact[c] is not None else None) for c in rest})
+    return out
