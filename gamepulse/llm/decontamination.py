@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from gamepulse.llm.batches import slices, text_or_empty
 
-STEPS = 24  # of a walk; it covers about half as many characters
-SAMPLED = (0, 3, 6, 9, 12, 15, 18, 21, 23)  # steps whose characters make the hash
-WALKS = 2  # independent random walks
+STEPS = 32  # of a walk; it covers about half as many characters
+SAMPLED = (0, 3, 6, 9, 12, 15, 18, 21, 24, 27, 31)  # steps whose characters make the hash
+WALKS = 3  # independent random walks
 MATCHES = "array<struct<item_id:long,start:int,end:int,distance:int,similarity:double>>"
 
 
@@ -186,7 +186,7 @@ def benchmark_matches(text: str | Column, benchmark: DataFrame, *, similarity: f
 
     ``benchmark`` has ``item_id`` and ``text``. Case and punctuation don't count. A passage matches if its edit
     distance is at most ``1 - similarity`` of the item's length. Items under ``min_words`` words are too common to
-    tell anything and match nothing; items under 24 characters match exactly. Items are sent to the tasks in blocks
+    tell anything and match nothing; items under 32 characters match exactly. Items are sent to the tasks in blocks
     of about ``block_chars`` characters, each of which takes its own pass over the texts.
     """
     blocks: list[list[tuple[int, str]]] = [[]]

@@ -142,13 +142,13 @@ def measure(text: str | Column, references: list[Reference]) -> Column:
 
 
 def judge_quality(docs: DataFrame, *, text: str = "text", lang: str = "lang", references: list[Reference] | None = None,
-                  max_char_distance: float = 0.2, max_word_distance: float = 0.6, min_char_words: int = 20,
-                  min_word_words: int = 200) -> DataFrame:
+                  max_char_distance: float = 0.2, max_word_distance: float = 0.3, min_words: int = 40) -> DataFrame:
     """Adds the measures of each text, ``base_failed`` and ``kept``.
 
     The base rules reject texts under 20 words and those with over 30 % of their words in repeated windows. Others
-    go if they are further from every language than the given distances; each distance only counts from its
-    minimum number of words on. References come from ``docs`` unless given. Columns of these names are replaced.
+    go if they have ``min_words`` words and are further from every language than the given distances. The shares of
+    short texts scatter more, so the distances allowed are wider by a term that falls with the root of the length.
+    References come from ``docs`` unless given. Columns of these names are replaced.
     """
     if references is None:
         references = language_references(docs, text=text, lang=lang)
@@ -156,7 +156,7 @@ def judge_quality(docs: DataFrame, *, text: str = "text", lang: str = "lang", re
     out = docs.withColumn("text measures", measure(text, references))
     out = out.withColumns({c: F.col("text measures")[c] for c in names}).drop("text measures")
     n = F.col("n_words")
-    far = (((n >= min_char_words) & (F.col("char_distance") > max_char_distance))
-           | ((n >= min_word_words) & (F.col("word_distance") > max_word_distance)))
+    far = (n >= min_words) & ((F.col("char_distance") > max_char_distance + 0.6 / F.sqrt(n))
+                              | (F.col("word_distance") > max_word_distance + 1.6 / F.sqrt(n)))
     return (out.withColumn("base_failed", (n < 20) | (100 * F.col("n_repeat_words") > 30 * n))
             .withColumn("kept", ~F.col("base_failed") & ~far))
