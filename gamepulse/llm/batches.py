@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,3 +25,9 @@ def slices(texts: list[str], max_chars: int = 2_000_000) -> Iterator[list[str]]:
         size += len(t)
     if part:
         yield part
+
+
+def text_function(returns: str) -> Callable:
+    """Decorates a function over batches of texts as a pandas UDF that runs once a row, however often the plan uses
+    its column: Spark repeats a deterministic one in filters that it derives."""
+    return lambda f: F.pandas_udf(f, returns).asNondeterministic()

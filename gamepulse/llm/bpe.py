@@ -18,7 +18,7 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamepulse.llm.batches import slices, text_or_empty
+from gamepulse.llm.batches import slices, text_function, text_or_empty
 
 NO_RANK = np.iinfo(np.int64).max
 NORMAL = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
@@ -187,7 +187,7 @@ def encode(text: str | Column, tokenizer_path: str) -> Column:
     tokens; null texts encode as empty. The driver reads the file and ships it with the job."""
     spec = _read(tokenizer_path)
 
-    @F.pandas_udf("binary")
+    @text_function("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = _tokenizer(spec)
         for texts in batches:
@@ -200,7 +200,7 @@ def decode(ids: str | Column, tokenizer_path: str) -> Column:
     """The text of a column of token ids in the form that ``encode`` returns; null ids decode as empty."""
     spec = _read(tokenizer_path)
 
-    @F.pandas_udf("string")
+    @text_function("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = _tokenizer(spec)
         for rows in batches:

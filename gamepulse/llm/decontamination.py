@@ -9,6 +9,7 @@ exact edit distance.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamepulse.llm.batches import slices, text_or_empty
+from gamepulse.llm.batches import slices, text_function, text_or_empty
 
 STEPS = 32  # of a walk; it covers about half as many characters
 SAMPLED = (0, 3, 6, 9, 12, 15, 18, 21, 24, 27, 31)  # steps whose characters make the hash
@@ -58,7 +59,7 @@ def edit_match(pattern: str, text: str, most: int) -> tuple[int, int] | None:
     for i, c in enumerate(pattern):
         places[c] = places.get(c, 0) | 1 << i
     full, last = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
-    up, down, score, best = full, 0, len(pattern), None
+    up, down, score, best = full, 0, len(pattern), (len(pattern), 0) if len(pattern) <= most else None
     for end, c in enumerate(text, 1):
         eq = places.get(c, 0)
         diagonal = (((eq & up) + up) ^ up) | eq | down
@@ -87,7 +88,7 @@ class PassageFinder:
             begin, end = starts[0], np.flatnonzero(codes != 32)[-1] + 1
             codes, starts = codes[begin:end], starts - begin
             if len(codes) < STEPS:  # a walk would leave the item
-                self.exact.append((item_id, as_text(codes)))
+                self.exact.append((item_id, re.compile(" " + " +".join(map(re.escape, as_text(codes).split())) + " ")))
                 continue
             hits += [(len(self.items), s) for s in starts[starts <= len(codes) - STEPS]]
             self.items.append((item_id, as_text(codes), int((1 - similarity) * len(codes))))
@@ -162,15 +163,15 @@ class PassageFinder:
                 for found, c in zip(best, coded):
                     text = f" {as_text(c)} "
                     for item_id, pattern in self.exact:
-                        if (at := text.find(f" {pattern} ")) >= 0:
-                            found[item_id] = (item_id, at, at + len(pattern), 0, 1.0)
+                        if m := pattern.search(text):
+                            found[item_id] = (item_id, m.start(), m.end() - 2, 0, 1.0)
             yield from (sorted(b.values()) for b in best)
 
 
 def _finder(items: list[tuple[int, str]], similarity: float, min_words: int):
     made: list[PassageFinder] = []
 
-    @F.pandas_udf(MATCHES)
+    @text_function(MATCHES)
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         if not made:
             made.append(PassageFinder(items, similarity, min_words))

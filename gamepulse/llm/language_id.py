@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamepulse.llm.batches import text_or_empty
+from gamepulse.llm.batches import text_function, text_or_empty
 
 UNDETERMINED = "und"
 LETTERS = r"\p{L}+"
@@ -106,7 +106,7 @@ def fit_languages(docs: DataFrame, *, text: str = "text", lang: str = "lang", ma
 def language(text: str | Column, model: LanguageModel) -> Column:
     """A struct of ``lang`` and ``score`` (0 to 1) for each text; ``und`` and 0 for null or letterless texts."""
 
-    @F.pandas_udf("lang string, score double")
+    @text_function("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"])

@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from gamepulse.llm.batches import text_or_empty
 from gamepulse.session import work_dir
@@ -62,7 +63,7 @@ def _repeats(min_docs: int):
     return run
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _bitmap(dropped: pd.Series) -> pd.Series:
     """A compressed bitmap of the lines that stay, up to the last dropped one; all later lines stay."""
     def one(positions):
@@ -97,7 +98,7 @@ def keep_bitmaps(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_id",
         "doc_id", "version", F.size("positions").cast("long").alias("n_dropped"), _bitmap("positions").alias("keep"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _kept(texts: pd.Series, keeps: pd.Series) -> pd.Series:
     def one(text, keep):
         lines = text.split("\n")
@@ -113,11 +114,11 @@ def drop_repeated_lines(docs: DataFrame, *, text: str = "text", doc_id: str = "d
     See ``keep_bitmaps`` for the rule. A null text reads as one empty line. Columns of these names are replaced.
     """
     maps = keep_bitmaps(docs, text=text, doc_id=doc_id, min_chars=min_chars, min_docs=min_docs)
-    maps = maps.toDF("bitmap id", "bitmap version", "bitmap drops", "bitmap")
+    maps = maps.toDF("bitmap id", "bitmap version", "bitmap drops", "bitmap of lines")
     joined = docs.join(maps, (F.col(doc_id) == F.col("bitmap id")) & (F.xxhash64(text) == F.col("bitmap version")), "left")
-    cut = _kept(F.when(F.col("bitmap").isNotNull(), F.col(text)), "bitmap")  # other texts aren't sent to Python
+    cut = _kept(F.when(F.col("bitmap of lines").isNotNull(), F.col(text)), "bitmap of lines")  # other texts aren't sent to Python
     return joined.withColumns({
         "kept_text": F.coalesce(cut, text_or_empty(text)),
         "n_lines": F.size(F.split(text_or_empty(text), "\n")).cast("long"),
         "n_dropped": F.coalesce("bitmap drops", F.lit(0)),
-    }).drop("bitmap id", "bitmap version", "bitmap drops", "bitmap")
+    }).drop("bitmap id", "bitmap version", "bitmap drops", "bitmap of lines")

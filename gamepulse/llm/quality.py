@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamepulse.llm.batches import text_or_empty
+from gamepulse.llm.batches import text_function, text_or_empty
 
 BLANK = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -90,7 +90,7 @@ def language_references(docs: DataFrame, *, text: str = "text", lang: str = "lan
     """Histograms over all rows with a language, for the ``max_languages`` languages with most rows."""
     known = docs.select(F.col(lang).alias("lang"), text_or_empty(text).alias("text")).where("lang is not null")
 
-    @F.pandas_udf("array<long>")
+    @text_function("array<long>")
     def classes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([byte_counts(t.encode()) @ CLASS_OF_BYTE for t in texts], dtype=object)
@@ -133,7 +133,7 @@ def measure(text: str | Column, references: list[Reference]) -> Column:
 
     schema = STATS + ", char_distance double, word_distance double"
 
-    @F.pandas_udf(schema)
+    @text_function(schema)
     def stats(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame([one(t) for t in texts], columns=[c.split()[0] for c in schema.split(", ")])

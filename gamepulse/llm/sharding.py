@@ -13,17 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _prime_from(n: int) -> int:
-    while n < 2 or any(n % d == 0 for d in range(2, int(n ** 0.5) + 1)):
-        n += 1
-    return n
-
-
-def slot_table(shards: list[str], slots_per_shard: int = 100) -> list[int]:
-    """For each slot, the index of its shard. Shares differ by at most one slot."""
+def slot_table(shards: list[str], size: int = 10_007) -> list[int]:
+    """For each of ``size`` slots (a prime), the index of its shard. Shares differ by at most one slot."""
     if not shards or len(set(shards)) < len(shards):
         raise ValueError("shards need distinct names, and at least one")
-    size = _prime_from(slots_per_shard * len(shards))
+    if size < len(shards) or any(size % d == 0 for d in range(2, int(size ** 0.5) + 1)):
+        raise ValueError("the table's size must be a prime, and at least the number of shards")
     digests = [hashlib.blake2b(s.encode(), digest_size=16).digest() for s in shards]
     at = [int.from_bytes(d[:8], "little") % size for d in digests]
     step = [int.from_bytes(d[8:], "little") % (size - 1) + 1 for d in digests]
@@ -36,13 +31,13 @@ def slot_table(shards: list[str], slots_per_shard: int = 100) -> list[int]:
     return table
 
 
-def assign_shards(rows: DataFrame, key: str, shards: list[str], *, slots_per_shard: int = 100) -> DataFrame:
+def assign_shards(rows: DataFrame, key: str, shards: list[str], *, size: int = 10_007) -> DataFrame:
     """Adds ``shard``, the name of the shard that each row's key falls to.
 
-    The table is broadcast; it has about ``slots_per_shard`` rows a shard whatever the size of ``rows``. Equal keys
-    share a shard, null keys too. A column named ``shard`` is replaced; all other columns stay.
+    The table of ``size`` slots is broadcast; keep its size when the list of shards changes, or most rows move. Equal
+    keys share a shard, null keys too. A column named ``shard`` is replaced; all other columns stay.
     """
-    table = slot_table(shards, slots_per_shard)
+    table = slot_table(shards, size)
     spark, slot = rows.sparkSession, "slot of the key"
     names = F.array(*map(F.lit, shards))
     slots = spark.range(1).select(F.posexplode(F.split(F.lit(",".join(map(str, table))), ",")).alias(slot, "k")).select(

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamepulse.llm.batches import text_or_empty
+from gamepulse.llm.batches import text_function, text_or_empty
 from gamepulse.llm.components import connected_components
 from gamepulse.session import work_dir
 
@@ -45,7 +45,7 @@ def fingerprint_of(text: str, words: int, block: int = 100_000) -> int:
 def fingerprint(text: str | Column, *, words: int = 3) -> Column:
     """SimHash of a text column over shingles of so many words; null texts have no words."""
 
-    @F.pandas_udf("long")
+    @text_function("long")
     def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([fingerprint_of(t, words) for t in texts], dtype="int64")
@@ -80,6 +80,7 @@ def plan_parts(sample: np.ndarray, n: int, distance: int) -> list[tuple[int, int
     best: tuple[float, list[tuple[int, int]]] = (np.inf, [])
     for parts in range(1, distance + 2):
         masks = [sum(1 << i for i in own) for own in group_bits(bits, parts)]
+        # A key costs a shuffled row for each fingerprint, and some planning; a comparison costs 1.
         # plans[s]: cheapest choice for the parts so far whose numbers add up to s; -1 leaves a part out.
         plans: dict[int, tuple[float, list[tuple[int, int]]]] = {0: (0.0, [])}
         for mask in masks:
@@ -89,7 +90,7 @@ def plan_parts(sample: np.ndarray, n: int, distance: int) -> list[tuple[int, int
             step: dict[int, tuple[float, list[tuple[int, int]]]] = {}
             for s, (cost, chosen) in plans.items():
                 for t in range(-1, min(distance, width) + 1):
-                    more = 0.0 if t < 0 else n * comb(width, t) * 20 + share[t] * n * n / 2
+                    more = 0.0 if t < 0 else (n + 100_000) * comb(width, t) * 20 + share[t] * n * n / 2
                     if s + t not in step or cost + more < step[s + t][0]:
                         step[s + t] = (cost + more, chosen + [(mask, t)] * (t >= 0))
             plans = step

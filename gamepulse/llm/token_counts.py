@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamepulse.llm.batches import text_or_empty
+from gamepulse.llm.batches import text_function, text_or_empty
 
 SPACE = "▁"  # how the vocabulary writes a space
 PRE_TOKEN = re.compile(r" *[^ \n]+| +|\n")
@@ -81,7 +81,7 @@ def token_count(text: str | Column, model_path: str) -> Column:
         model = f.read()
     whole_tokens(model)  # an unsuited model fails here rather than in a task
 
-    @F.pandas_udf("long")
+    @text_function("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = _counter(model)
         for texts in batches:
