@@ -100,7 +100,7 @@ def byte_symbols() -> list[str]:
 class WordTokenizer:
     """Encodes and decodes with a tokenizer JSON file: NFC, lower case, a split pattern, then byte-level BPE."""
 
-    def __init__(self, spec: str, max_known: int = 300_000):
+    def __init__(self, spec: str, max_known: int = 200_000):
         d = json.loads(spec)
         model, steps = d["model"], [x["type"] for x in d["normalizer"]["normalizers"]]
         split, level = d["pre_tokenizer"]["pretokenizers"]
@@ -182,22 +182,8 @@ def _read(path: str) -> str:
         return f.read()
 
 
-def encode(text: str | Column, tokenizer_path: str) -> Column:
-    """Token ids of a text column as binary: little-endian unsigned 32-bit integers, without added special
-    tokens; null texts encode as empty. The driver reads the file and ships it with the job."""
-    spec = _read(tokenizer_path)
-
-    @text_function("binary")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = _tokenizer(spec)
-        for texts in batches:
-            yield pd.Series(list(tokenizer.encode(texts.tolist())), dtype=object)
-
-    return ids(text_or_empty(text))
-
-
 def decode(ids: str | Column, tokenizer_path: str) -> Column:
-    """The text of a column of token ids in the form that ``encode`` returns; null ids decode as empty."""
+    """The text of a column of token ids in the form of ``encode_documents``; null ids decode as empty."""
     spec = _read(tokenizer_path)
 
     @text_function("string")
@@ -210,10 +196,21 @@ def decode(ids: str | Column, tokenizer_path: str) -> Column:
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, *, text: str = "text") -> DataFrame:
-    """Adds ``token_ids`` (see ``encode``), ``n_tokens`` and ``decoded``, the text that the ids decode to.
+    """Adds ``token_ids``, ``n_tokens`` and ``decoded``, the text that the ids decode to.
 
-    Columns of these names are replaced; all other columns stay.
+    Token ids are binary: little-endian unsigned 32-bit integers, without added special tokens; null texts encode as
+    empty. The driver reads the file and ships it with the job. Columns of these names are replaced, all others stay.
     """
-    return (docs.withColumn("token_ids", encode(text, tokenizer_path))
-            .withColumns({"n_tokens": (F.octet_length("token_ids") / 4).cast("long"),
-                          "decoded": decode("token_ids", tokenizer_path)}))
+    spec = _read(tokenizer_path)
+
+    @text_function("token_ids binary, decoded string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokenizer = _tokenizer(spec)
+        for texts in batches:
+            for part in slices(texts.tolist()):  # results leave slice by slice
+                ids = list(tokenizer.encode(part))
+                yield pd.DataFrame({"token_ids": ids, "decoded": list(map(tokenizer.decode, ids))}, dtype=object)
+
+    return (docs.withColumn("encoded text", encode(text_or_empty(text)))
+            .withColumns({"token_ids": F.col("encoded text.token_ids"), "decoded": F.col("encoded text.decoded"),
+                          "n_tokens": (F.octet_length("encoded text.token_ids") / 4).cast("long")}).drop("encoded text"))
