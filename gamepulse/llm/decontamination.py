@@ -92,6 +92,7 @@ class PassageFinder:
                 continue
             hits += [(len(self.items), s) for s in starts[starts <= len(codes) - STEPS]]
             self.items.append((item_id, as_text(codes), int((1 - similarity) * len(codes))))
+        self.runs = [[t[k:k + 3] for k in range(len(t) - 2)] for _, t, _ in self.items]
         self.tables = []
         if hits:
             owner, offset = np.array(hits, np.int64).T
@@ -156,7 +157,11 @@ class PassageFinder:
                 own = ends[k] - len(coded[k]) - 1
                 a = max(spot * 16 - most - own, 0)
                 window = coded[k][a: spot * 16 + 16 + len(pattern) + most - own]
-                if (m := edit_match(pattern, as_text(window), most)) and m[0] < best[k].get(item_id, (0, 0, 0, most + 1))[3]:
+                window = as_text(window)
+                # An edit changes three runs of 3 characters at most: with more of them missing there's no match.
+                if len(pattern) - 2 - sum(map(window.__contains__, self.runs[i])) > 3 * most:
+                    continue
+                if (m := edit_match(pattern, window, most)) and m[0] < best[k].get(item_id, (0, 0, 0, most + 1))[3]:
                     end = int(a + m[1])
                     best[k][item_id] = (item_id, max(end - len(pattern), 0), end, m[0], 1 - m[0] / len(pattern))
             if self.exact:
