@@ -100,7 +100,7 @@ def byte_symbols() -> list[str]:
 class WordTokenizer:
     """Encodes and decodes with a tokenizer JSON file: NFC, lower case, a split pattern, then byte-level BPE."""
 
-    def __init__(self, spec: str, max_known: int = 200_000):
+    def __init__(self, spec: str, max_known: int = 100_000):
         d = json.loads(spec)
         model, steps = d["model"], [x["type"] for x in d["normalizer"]["normalizers"]]
         split, level = d["pre_tokenizer"]["pretokenizers"]
@@ -207,7 +207,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, *, text: str = "text"
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(spec)
         for texts in batches:
-            for part in slices(texts.tolist()):  # results leave slice by slice
+            for part in slices(texts.tolist(), 500_000):  # results leave slice by slice
                 ids = list(tokenizer.encode(part))
                 yield pd.DataFrame({"token_ids": ids, "decoded": list(map(tokenizer.decode, ids))}, dtype=object)
 

@@ -69,6 +69,8 @@ def edit_match(pattern: str, text: str, most: int) -> tuple[int, int] | None:
         up, down = minus | ~(diagonal | plus) & full, plus & diagonal
         if score <= most and (best is None or score < best[0]):
             best = (score, end)
+        if score - (len(text) - end) > (best[0] - 1 if best else most):
+            break  # each further character lowers the distance by one at most
     return best
 
 

@@ -93,24 +93,22 @@ def language_references(docs: DataFrame, *, text: str = "text", lang: str = "lan
     @text_function("array<long>")
     def classes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([byte_counts(t.encode()) @ CLASS_OF_BYTE for t in texts], dtype=object)
+            yield pd.Series([np.r_[byte_counts(d := t.encode()) @ CLASS_OF_BYTE, len(d.split())] for t in texts], dtype=object)
 
-    sums = [F.sum(F.get("c", F.lit(i))) for i in range(len(CLASSES))]
+    sums = [F.sum(F.get("c", F.lit(i))) for i in range(len(CLASSES) + 1)]  # the last is the number of words
     by_lang = (known.select("lang", classes("text").alias("c")).groupBy("lang").agg(F.count("*").alias("n"), *sums)
                .orderBy(F.desc("n"), "lang").limit(max_languages).collect())
     counts = (known.where(F.col("lang").isin([r["lang"] for r in by_lang]))
               .select("lang", F.explode(F.split("text", r"[ \t-\r]+")).alias("word")).where("word != ''")
               .groupBy("lang", "word").agg(F.count("*").alias("n")))
     each = Window.partitionBy("lang")
-    # Totals come from one aggregate and the common words from another: neither sorts a whole language.
-    totals = dict(counts.groupBy("lang").agg(F.sum("n")).collect())
     top = (counts.withColumn("rank", F.row_number().over(each.orderBy(F.desc("n"), "word")))
            .where(F.col("rank") <= n_words).collect())
     found = []
     for r in by_lang:
         own = [(w["word"].encode(), w["n"]) for w in top if w["lang"] == r["lang"]]
-        rest = totals.get(r["lang"], 0) - sum(n for _, n in own)
-        found.append(Reference(r["lang"], np.array(r[2:], float), [w for w, _ in own], np.array([n for _, n in own] + [rest], float)))
+        rest = r[-1] - sum(n for _, n in own)
+        found.append(Reference(r["lang"], np.array(r[2:-1], float), [w for w, _ in own], np.array([n for _, n in own] + [rest], float)))
     return found
 
 
