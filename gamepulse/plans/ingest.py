@@ -60,7 +60,7 @@ class IngestJob:
             runs.unpersist()
             return self.spark.createDataFrame([], LOG_SCHEMA).drop("completed_at")
         todo = responses.join(runs.select("run_id"), "run_id", "left_semi")
-        self.quarantine_pages.append(R.unparsable_pages(todo))
+        self.quarantine_pages.replace(R.unparsable_pages(todo))
         parts = I.run_inputs(todo, files)
         incoming = I.incoming_games(parts["deduped"], parts["described"], keep_listing_text=True)
         new_games = I.upsert_games(self._games_with_order(), incoming, runs)
@@ -69,7 +69,7 @@ class IngestJob:
         report.count()
         self.games_table.write(new_games)
         self.appended.append(appended.drop("run_id").withColumn("day", F.to_date("snapshot_time")))
-        self.quarantine_rows.append(parts["assembled"].where(F.col("rejected")))
+        self.quarantine_rows.replace(parts["assembled"].where(F.col("rejected")))
         logged = report.join(runs.select("run_id", "completed_at"), "run_id", "inner")
         logged.select(*[c.split(" ")[0] for c in LOG_SCHEMA.split(", ")]).write.mode("append").parquet(self.log_path)
         appended.unpersist()
@@ -160,7 +160,8 @@ def upsert_games(spark: SparkSession, data_dir: str, *, run_id: str | None = Non
     parts = I.run_inputs(r, t.artwork_files)
     incoming = I.incoming_games(parts["deduped"], parts["described"], keep_listing_text=False)
     table = VersionedTable(spark, f"{warehouse or new_run_folder(spark, 'upsert')}/games")
-    table.write(I.upsert_games(t.games.select(*I.GAME_COLUMNS), incoming, run))
+    stored = table.read() if table.versions() else t.games.select(*I.GAME_COLUMNS)
+    table.write(I.upsert_games(stored, incoming, run))
     return table.read().select(*I.GAME_COLUMNS)
 
 
@@ -178,8 +179,9 @@ def append_snapshots(spark: SparkSession, data_dir: str, *, run_id: str | None =
     current = stored if prior is None else stored.unionByName(prior.select(*I.SNAPSHOT_COLUMNS))
     new = I.new_snapshots(current, assembled, run).drop("run_id")
     appended_table.append(new.withColumn("day", F.to_date("snapshot_time")))
-    AppendTable(spark, f"{root}/quarantine/snapshots", "run_id").append(assembled.where(F.col("rejected")))
-    return stored.unionByName(appended_table.read().select(*I.SNAPSHOT_COLUMNS))
+    AppendTable(spark, f"{root}/quarantine/snapshots", "run_id").replace(assembled.where(F.col("rejected")))
+    appended = appended_table.read()
+    return stored if appended is None else stored.unionByName(appended.select(*I.SNAPSHOT_COLUMNS))
 
 
 def ingest_runs(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:

@@ -72,9 +72,9 @@ def keyword_lift(spark: SparkSession, data_dir: str, *, as_of=None) -> DataFrame
 
 def upsert_keywords(spark: SparkSession, data_dir: str, *, as_of=None, table_root: str | None = None) -> DataFrame:
     """Merge fresh keyword scores into the stored table and write it as a new version."""
-    merged = K.upsert_keywords(_kw(spark, data_dir), keyword_lift(spark, data_dir, as_of=as_of), as_of=as_of)
     table = VersionedTable(spark, table_root or f"{new_run_folder(spark, 'keywords')}/keyword_scores")
-    table.write(merged)
+    stored = table.read() if table.versions() else _kw(spark, data_dir)
+    table.write(K.upsert_keywords(stored, keyword_lift(spark, data_dir, as_of=as_of), as_of=as_of))
     return table.read()
 
 

@@ -218,7 +218,7 @@ def learning_cycle(spark: SparkSession, data_dir: str, *, as_of=None, warehouse:
         kw = kw_table.read()
 
     detected = CH.detect_asset_changes(snaps, log, as_of=as_of).cache()
-    impacts = CH.change_impact(CH.pending_changes(log, as_of=as_of), snaps, as_of=as_of).cache()
+    impacts = CH.change_impact(CH.pending_changes(log, as_of=as_of, limit=None), snaps, as_of=as_of).cache()
     n_detected, n_scored = detected.count(), impacts.count()
     log_table.write(CH.merge_change_log(log, detected, impacts, as_of=as_of))
     log = log_table.read()

@@ -23,7 +23,7 @@ from gamepulse.sources.tables import Tables
 class VisualTrendJob:
     """One visual analysis run over a data folder at ``as_of``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, *, as_of=None, days: int = 30, limit: int | None = 1000,
+    def __init__(self, spark: SparkSession, data_dir: str, *, as_of=None, days: int = 30, limit: int | None = None,
                  min_snapshots: int = 5, brightness_scale: float = 1.0):
         self.spark = spark
         self.t = Tables(spark, data_dir)
@@ -98,12 +98,12 @@ def _job(spark, data_dir, **kw) -> VisualTrendJob:
 
 
 def visual_cohort(spark: SparkSession, data_dir: str, *, as_of=None) -> DataFrame:
-    return _job(spark, data_dir, as_of=as_of).cohort.select(
+    return _job(spark, data_dir, as_of=as_of, limit=1000).cohort.select(
         "game_id", "avg_playing", "avg_visits", "like_ratio", "snapshot_count", "last_seen")
 
 
 def performance_score(spark: SparkSession, data_dir: str, *, as_of=None) -> DataFrame:
-    return _job(spark, data_dir, as_of=as_of).scored.select("game_id", "performance_score")
+    return _job(spark, data_dir, as_of=as_of, limit=1000).scored.select("game_id", "performance_score")
 
 
 def style_performance(spark: SparkSession, data_dir: str, *, as_of=None) -> DataFrame:

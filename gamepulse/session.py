@@ -19,18 +19,25 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "gamepulse", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "gamepulse", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """A session with the settings above; the cluster's own settings win when set."""
-    b = SparkSession.builder.master(master).appName(app)
-    conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf["spark.ui.enabled"] = "false"
-    conf.update(extra or {})
-    for k, v in conf.items():
+    """A session with the settings above, wherever the cluster's configuration leaves them unset.
+
+    ``master`` starts a session of its own without web page; without it, the configured cluster is used.
+    ``shuffle_partitions`` and ``extra`` are the caller's own choice and always apply.
+    """
+    b = SparkSession.builder.appName(app)
+    if master:
+        b = b.master(master).config("spark.ui.enabled", "false")
+    for k, v in (extra or {}).items():
         b = b.config(k, v)
+    if shuffle_partitions:
+        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = b.getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    given = spark.conf.getAll
+    for k, v in RECOMMENDED_CONF.items():
+        if k not in given:
+            spark.conf.set(k, v)
     return spark
 
 
@@ -38,10 +45,12 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written table versions.
 
     It is the cluster's ``spark.checkpoint.dir``. Only when that setting is
-    unset (local runs and tests) a fresh local folder is chosen and recorded.
+    unset, on a single machine, a fresh local folder is chosen and recorded.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         d = tempfile.mkdtemp(prefix="gamepulse-")
         spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)

@@ -71,8 +71,14 @@ class AppendTable:
     def append(self, df: DataFrame) -> None:
         df.write.mode("append").partitionBy(self.partition_col).parquet(self.root)
 
+    def replace(self, df: DataFrame) -> None:
+        """Like ``append``, but rows of ``df`` take the place of those stored under the same partition values."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.partition_col).parquet(self.root))
+
     def read(self, schema=None) -> DataFrame | None:
-        if not exists(self.spark, self.root):
+        """All rows, or None as long as none was stored."""
+        if not any("=" in d for d in list_dirs(self.spark, self.root)):
             return None
         r = self.spark.read
         if schema is not None:
