@@ -23,6 +23,7 @@ from gamepulse.llm.batches import slices, text_function, text_or_empty
 STEPS = 32  # of a walk; it covers about half as many characters
 SAMPLED = (0, 3, 6, 9, 12, 15, 18, 21, 24, 27, 31)  # steps whose characters make the hash
 WALKS = 3  # independent random walks
+CELLS = 50_000  # in a column of the distance tables that are computed at a time
 MATCHES = "array<struct<item_id:long,start:int,end:int,distance:int,similarity:double>>"
 
 
@@ -48,30 +49,45 @@ def word_starts(codes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(full & np.r_[True, ~full[:-1]])
 
 
-def edit_match(pattern: str, text: str, most: int) -> tuple[int, int] | None:
-    """The smallest edit distance, up to ``most``, of ``pattern`` to any part of ``text``, and where that part ends.
+def edit_matches(patterns: list[np.ndarray], texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of a pattern and a text, the smallest edit distance of the pattern to any part of the text, and
+    where the first such part ends.
 
-    Bit-parallel dynamic programming: one column of the table is held in the bits of two integers.
+    Bit-parallel dynamic programming: one column of each distance table is held in bits, and the columns of all pairs
+    lie side by side in two integers, with a spare bit after each to take carries.
     """
-    if (at := text.find(pattern)) >= 0:
-        return 0, at + len(pattern)
-    places: dict[str, int] = {}
-    for i, c in enumerate(pattern):
-        places[c] = places.get(c, 0) | 1 << i
-    full, last = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
-    up, down, score, best = full, 0, len(pattern), (len(pattern), 0) if len(pattern) <= most else None
-    for end, c in enumerate(text, 1):
-        eq = places.get(c, 0)
+    n, sizes = len(patterns), np.array([len(p) for p in patterns])
+    each, width = np.arange(n), int(sizes.max()) // 8 + 1  # bytes of a column
+    letters, letter = np.unique(np.concatenate(patterns), return_inverse=True)
+    place = np.concatenate([np.arange(m) for m in sizes])
+    places = np.zeros((len(letters) + 1, n, width), np.uint8)  # of each letter; the last stands for all others
+    np.bitwise_or.at(places, (letter, np.repeat(each, sizes), place // 8), (1 << place % 8).astype(np.uint8))
+    ends_in = (sizes - 1) // 8
+    last = np.zeros((n, width), np.uint8)
+    last[each, ends_in] = 1 << (sizes - 1) % 8
+    as_number = lambda bits: int.from_bytes(bits.tobytes(), "little")
+    at_last = lambda x: np.frombuffer((x & last).to_bytes(n * width, "little"), np.uint8).reshape(n, width)[each, ends_in] > 0
+    full, last = as_number(np.bitwise_or.reduce(places)), as_number(last)
+
+    read = np.full((max(map(len, texts)), n), len(letters))
+    for k, t in enumerate(texts):
+        at = np.minimum(np.searchsorted(letters, t), len(letters) - 1)
+        read[:len(t), k] = np.where(letters[at] == t, at, len(letters))
+    up, down, score = full, 0, sizes.copy()
+    best, ends = sizes.copy(), np.zeros(n, np.int64)
+    for end, row in enumerate(read, 1):
+        eq = as_number(places[row, each])
         diagonal = (((eq & up) + up) ^ up) | eq | down
         plus, minus = down | ~(diagonal | up) & full, up & diagonal
-        score += bool(plus & last) - bool(minus & last)
+        if plus & last:
+            score += at_last(plus)
+        if minus & last:
+            score -= at_last(minus)
         plus, minus = plus << 1 & full, minus << 1 & full
         up, down = minus | ~(diagonal | plus) & full, plus & diagonal
-        if score <= most and (best is None or score < best[0]):
-            best = (score, end)
-        if score - (len(text) - end) > (best[0] - 1 if best else most):
-            break  # each further character lowers the distance by one at most
-    return best
+        better = score < best
+        best[better], ends[better] = score[better], end
+    return best, ends
 
 
 class PassageFinder:
@@ -94,12 +110,12 @@ class PassageFinder:
                 continue
             hits += [(len(self.items), s) for s in starts[starts <= len(codes) - STEPS]]
             self.items.append((item_id, as_text(codes), int((1 - similarity) * len(codes))))
-        self.runs = [[t[k:k + 3] for k in range(len(t) - 2)] for _, t, _ in self.items]
+        self.codes = [np.frombuffer(t.encode("utf-32-le"), np.uint32) for _, t, _ in self.items]
         self.tables = []
         if hits:
             owner, offset = np.array(hits, np.int64).T
             base = np.r_[0, np.cumsum([len(t) for _, t, _ in self.items])]
-            codes = np.frombuffer("".join(t for _, t, _ in self.items).encode("utf-32-le"), np.uint32)
+            codes = np.concatenate(self.codes)
             for w in range(WALKS):
                 keys = self._walk(w, codes, base[owner] + offset, None)
                 masks = []
@@ -142,37 +158,52 @@ class PassageFinder:
             found.update(zip(owner[row].tolist(), ((np.repeat(at, n) - offset[row]) // 16).tolist()))
         return found
 
+    def _distances(self, windows: list[tuple], coded: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
+        """(item, text, edit distance, end) for windows given as (item's length, item, text, begin, end)."""
+        windows, done = sorted(windows), 0
+        while done < len(windows):
+            some = windows[done: done + max(CELLS // windows[done][0], 1)]
+            done += len(some)
+            found = edit_matches([self.codes[i] for _, i, *_ in some], [coded[k][a:b] for *_, k, a, b in some])
+            for (_, i, k, a, _), distance, end in zip(some, *(x.tolist() for x in found)):
+                yield i, k, distance, a + end
+
     def find(self, texts: list[str]) -> Iterator[list[tuple]]:
         """For each text the matches (item_id, start, end, distance, similarity), at most one for each item."""
         for part in slices(texts):
             coded = [fold(t) for t in part]
             ends = np.cumsum([len(c) + 1 for c in coded])
             codes = np.concatenate([x for c in coded for x in (c, np.array([32], np.uint32))])
-            best: list[dict[int, tuple]] = [{} for _ in part]
+            best: list[dict[int, tuple[int, int]]] = [{} for _ in part]  # item: distance and end
             spots = sorted(self._candidates(codes))
             # The middle of the window tells which text it lies in.
             middles = [min(max(s * 16 + len(self.items[i][1]) // 2, 0), len(codes) - 1) for i, s in spots]
+            unsure = []
             for (i, spot), k in zip(spots, np.searchsorted(ends, middles, "right").tolist()):
-                item_id, pattern, most = self.items[i]
-                if best[k].get(item_id, (0, 0, 0, most + 1))[3] == 0:
+                _, pattern, most = self.items[i]
+                if best[k].get(i, (1,))[0] == 0:
                     continue
-                own = ends[k] - len(coded[k]) - 1
+                own = int(ends[k]) - len(coded[k]) - 1
                 a = max(spot * 16 - most - own, 0)
-                window = coded[k][a: spot * 16 + 16 + len(pattern) + most - own]
-                window = as_text(window)
-                # An edit changes three runs of 3 characters at most: with more of them missing there's no match.
-                if len(pattern) - 2 - sum(map(window.__contains__, self.runs[i])) > 3 * most:
-                    continue
-                if (m := edit_match(pattern, window, most)) and m[0] < best[k].get(item_id, (0, 0, 0, most + 1))[3]:
-                    end = int(a + m[1])
-                    best[k][item_id] = (item_id, max(end - len(pattern), 0), end, m[0], 1 - m[0] / len(pattern))
+                b = spot * 16 + 16 + len(pattern) + most - own
+                window = as_text(coded[k][a:b])
+                if (at := window.find(pattern)) >= 0:
+                    best[k][i] = (0, a + at + len(pattern))
+                else:
+                    unsure.append((len(pattern), i, k, a, b))
+            for i, k, distance, end in self._distances(unsure, coded):
+                if distance <= self.items[i][2]:
+                    best[k][i] = min(best[k].get(i, (distance, end)), (distance, end))
+            matches = [{self.items[i][0]: (self.items[i][0], max(end - len(self.items[i][1]), 0), end, distance,
+                                           1 - distance / len(self.items[i][1]))
+                        for i, (distance, end) in b.items()} for b in best]
             if self.exact:
-                for found, c in zip(best, coded):
+                for found, c in zip(matches, coded):
                     text = f" {as_text(c)} "
                     for item_id, pattern in self.exact:
                         if m := pattern.search(text):
                             found[item_id] = (item_id, m.start(), m.end() - 2, 0, 1.0)
-            yield from (sorted(b.values()) for b in best)
+            yield from (sorted(m.values()) for m in matches)
 
 
 def _finder(items: list[tuple[int, str]], similarity: float, min_words: int):

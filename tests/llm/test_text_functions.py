@@ -86,14 +86,16 @@ def edit_distance_to_part(pattern, text):
     return best
 
 
-def test_edit_match_equals_the_plain_table():
+def test_edit_matches_equal_the_plain_table():
     rng = random.Random(9)
-    for _ in range(300):
-        pattern = "".join(rng.choices("abc", k=rng.randint(1, 12)))
-        text = "".join(rng.choices("abc", k=rng.randint(0, 30)))
-        expected = edit_distance_to_part(pattern, text)
-        found = decontamination.edit_match(pattern, text, 3)
-        assert found is None if expected > 3 else found[0] == expected
+    pairs = [("".join(rng.choices("abc", k=rng.randint(1, 12))), "".join(rng.choices("abc", k=rng.randint(0, 30))))
+             for _ in range(300)]
+    codes = lambda text: np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    found = decontamination.edit_matches([codes(p) for p, _ in pairs], [codes(t) for _, t in pairs])
+    for (pattern, text), distance, end in zip(pairs, *found):
+        assert distance == edit_distance_to_part(pattern, text)
+        shorter = [k for k in range(len(text) + 1) if edit_distance_to_part(pattern, text[:k]) == distance]
+        assert end == shorter[0]
 
 
 def edited(text, edits, rng):
