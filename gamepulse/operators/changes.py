@@ -11,6 +11,7 @@ from gamepulse.operators.assets import ASSET_TYPES, latest_assets, profiled_asse
 LOG_COLUMNS = ["game_id", "change_date", "change_type", "old_image_hash", "new_image_hash", "old_art_style",
                "new_art_style", "players_before_7d", "players_after_7d", "players_before_30d", "players_after_30d",
                "performance_impact", "created_at"]
+SERIES_KEY = ["game_id", "change_type"]
 CHANGE_KEY = ["game_id", "change_type", "change_date"]
 MEANS = ["players_before_7d", "players_after_7d", "players_before_30d", "players_after_30d"]
 
@@ -23,27 +24,39 @@ def _latest_by_type(snapshots: DataFrame, as_of=None) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def artwork_hashes(snapshots: DataFrame) -> DataFrame:
+    """``game_id, change_type, snapshot_time, image_hash`` of every artwork with bytes."""
+    parts = [snapshots.where(F.length(c) > 0)
+             .select("game_id", F.lit(t).alias("change_type"), "snapshot_time", F.md5(c).alias("image_hash"))
+             for t, c in ASSET_TYPES.items()]
+    return parts[0].unionByName(parts[1])
+
+
 def transitions(snapshots: DataFrame, *, as_of=None, bucket: str = "hour") -> DataFrame:
-    """Every artwork transition in each game's series (the first sighting included).
+    """Every artwork transition in each game's series (the first sighting included)."""
+    return hash_changes(artwork_hashes(snapshots.where(F.col("snapshot_time") <= ts_lit(as_of))), bucket=bucket)
 
-    Per (game, type) rows are ordered by time, then hash. The previous hash is
-    found in two levels so a game's rows are never sorted whole in one task:
-    inside ``(game, type, time bucket)`` with ``lag``, and for a bucket's first
-    row from the last row of the game's previous bucket.
+
+def hash_changes(hashes: DataFrame, *, before: DataFrame | None = None, bucket: str = "hour") -> DataFrame:
+    """The rows of ``artwork_hashes`` whose hash differs from the previous one of their game and type.
+
+    Rows are ordered by time, then hash. The previous hash is found in two
+    levels so a game's rows are never sorted whole in one task: inside
+    ``(game, type, time bucket)`` with ``lag``, and for a bucket's first row
+    from the last row of the game's previous bucket. ``before`` gives the
+    ``last_hash`` of series that began before these rows.
     """
-    parts = [snapshots.where((F.length(c) > 0) & (F.col("snapshot_time") <= ts_lit(as_of)))
-             .select("game_id", F.lit(t).alias("change_type"), "snapshot_time", F.md5(c).alias("image_hash"))
-             for t, c in ASSET_TYPES.items()]
-    rows = parts[0].unionByName(parts[1]).withColumn("__b", F.date_trunc(bucket, "snapshot_time"))
-    key = ["game_id", "change_type"]
-    w1 = Window.partitionBy(*key, "__b").orderBy("snapshot_time", "image_hash")
+    rows = hashes.withColumn("__b", F.date_trunc(bucket, "snapshot_time"))
+    w1 = Window.partitionBy(*SERIES_KEY, "__b").orderBy("snapshot_time", "image_hash")
     rows = rows.withColumn("__prev", F.lag("image_hash").over(w1))
-    last = rows.groupBy(*key, "__b").agg(F.max(F.struct("snapshot_time", "image_hash")).alias("__last"))
-    w2 = Window.partitionBy(*key).orderBy("__b")
+    last = rows.groupBy(*SERIES_KEY, "__b").agg(F.max(F.struct("snapshot_time", "image_hash")).alias("__last"))
+    w2 = Window.partitionBy(*SERIES_KEY).orderBy("__b")
     last = last.withColumn("__prev_bucket", F.lag(F.col("__last.image_hash")).over(w2)).drop("__last")
-    j = rows.join(last, [*key, "__b"], "inner")
-    prev = F.when(F.col("__prev").isNull(), F.col("__prev_bucket")).otherwise(F.col("__prev"))
-    return (j.withColumn("old_image_hash", prev)
+    if before is not None:
+        last = (last.join(before.select(*SERIES_KEY, "last_hash"), SERIES_KEY, "left")
+                .withColumn("__prev_bucket", F.coalesce("__prev_bucket", "last_hash")).drop("last_hash"))
+    j = rows.join(last, [*SERIES_KEY, "__b"], "inner")
+    return (j.withColumn("old_image_hash", F.coalesce("__prev", "__prev_bucket"))
             .where(F.col("old_image_hash").isNull() | (F.col("old_image_hash") != F.col("image_hash")))
             .select("game_id", "change_type", F.col("snapshot_time").alias("change_date"), "old_image_hash",
                     F.col("image_hash").alias("new_image_hash")))

@@ -1,6 +1,8 @@
 """Streams against batch: same final tables across stops and restarts."""
 
+import hashlib
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -77,3 +79,23 @@ def test_stream_asset_changes_equals_history_mode(spark, sf_mid, tmp_path):
         "change_date", "change_time")
     cols = ["game_id", "asset_type", "change_time", "old_image_hash", "new_image_hash"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+def test_stream_asset_changes_carries_hashes_over_batches(spark, tmp_path):
+    """Made-up series in three batches: a change across batches, a repeat, a late row, a tie and empty bytes."""
+    schema = "game_id bigint, snapshot_time timestamp_ntz, icon_data binary, thumbnail_data binary"
+    day = lambda d: datetime(2024, 1, d)
+    batches = [[(1, day(2), b"a", None), (1, day(3), b"a", b""), (2, day(2), b"x", None)],
+               [(1, day(1), b"z", None), (1, day(4), b"b", None), (2, day(2), b"y", None)],
+               [(1, day(5), b"b", b"t"), (2, day(3), b"y", None), (None, None, b"q", None)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "in" / str(i)))
+        src = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(tmp_path / "in"))
+        q, path = J.stream_asset_changes(spark, "", out=str(tmp_path / "out"), source=src)
+        q.awaitTermination()
+    md5 = lambda b: b and hashlib.md5(b).hexdigest()
+    got = spark.read.parquet(path).select("game_id", "asset_type", "change_time", "old_image_hash", "new_image_hash")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        (1, "icon", day(2), None, md5(b"a")), (1, "icon", day(4), md5(b"a"), md5(b"b")),
+        (1, "thumbnail", day(5), None, md5(b"t")),
+        (2, "icon", day(2), None, md5(b"x")), (2, "icon", day(2), md5(b"x"), md5(b"y"))], key=str)
