@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm import (bpe, chat, decontamination, language_id, line_dedup, quality, sharding, simhash,
-                           token_counts)
+from gamepulse.llm import (bpe, chat, decontamination, language_id, line_dedup, prefix_trie, quality, sharding, simhash,
+                           token_alignment, token_counts, toxicity)
 from gamepulse.sources.tables import load
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -74,3 +74,28 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
     return simhash.near_duplicates(docs, words=3, distance=3).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """A row for each beginning that conversations share, with the characters that caching it and all longer ones
+    saves, and a digest of the ids of the conversations that end there."""
+    trie = prefix_trie.prefix_trie(turns, conversations)
+    digest = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return trie.nodes.join(prefix_trie.ends_digest(trie.ends), ["conv_id", "depth"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"), digest)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from the labels of four fifths of the documents; the rest is held out."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity(docs, load(spark, data_dir, "labels").where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity("text", model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common its links are in the corpus."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    found = token_alignment.link_support(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
