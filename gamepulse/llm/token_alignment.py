@@ -30,6 +30,7 @@ from gamepulse.session import new_run_folder
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 ALIGNED = "a_ids binary, b_ids binary, a_sizes binary, b_sizes binary"
 LANE = 256  # tokens
+PART = 1_000_000  # characters aligned at once
 
 
 class ByteLevelEncoder:
@@ -150,6 +151,15 @@ class Aligner:
             yield a.tobytes(), b.tobytes(), a_sizes[i:j].tobytes(), b_sizes[i:j].tobytes()
 
 
+def _read(*paths: str) -> list[bytes]:
+    files = []
+    for path in paths:
+        with open(path, "rb") as f:
+            files.append(f.read())
+    Aligner(*files)  # unsuited files fail here rather than in a task
+    return files
+
+
 def align_tokens(text: str | Column, byte_level_path: str, piece_path: str) -> Column:
     """A struct of ``a_ids``, ``b_ids`` and the groups' sizes in tokens, ``a_sizes`` and ``b_sizes``.
 
@@ -157,17 +167,13 @@ def align_tokens(text: str | Column, byte_level_path: str, piece_path: str) -> C
     blank itself. All four are binary: little-endian unsigned 32-bit integers. Null and empty texts have no tokens,
     nor have texts that a tokenizer changes. The driver reads both files and ships them with the job.
     """
-    files = []
-    for path in (byte_level_path, piece_path):
-        with open(path, "rb") as f:
-            files.append(f.read())
-    Aligner(*files)  # unsuited files fail here rather than in a task
+    files = _read(byte_level_path, piece_path)
 
     @text_function(ALIGNED)
     def align(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         aligner = Aligner(*files)
         for texts in batches:
-            for part in slices(texts.tolist()):  # results leave slice by slice
+            for part in slices(texts.tolist(), PART):  # results leave slice by slice
                 yield pd.DataFrame(list(aligner.align(part)), columns=[c.split()[0] for c in ALIGNED.split(", ")])
 
     return align(text_or_empty(text))
@@ -218,9 +224,11 @@ def _digits(width: int) -> np.ndarray:
 SUMMARY = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs binary, times binary"
 
 
-def summary(aligned: str) -> Column:
-    """What an alignment holds, as a struct: numbers of tokens, groups and links, the SHA-256 of the written groups
-    (empty without tokens), and the distinct linked pairs with how often each is linked (64-bit integers)."""
+def summarise(text: str | Column, byte_level_path: str, piece_path: str) -> Column:
+    """What the alignment of each text holds, as a struct, without passing on its tokens: numbers of tokens, groups and
+    links, the SHA-256 of the written groups (empty without tokens), and the distinct linked pairs with how often each
+    is linked (64-bit integers). Texts are read as in ``align_tokens``."""
+    files = _read(byte_level_path, piece_path)
 
     def one(row: tuple) -> tuple:
         a, b, a_sizes, b_sizes = (np.frombuffer(x, "<u4").astype(np.int64) for x in row)
@@ -229,11 +237,13 @@ def summary(aligned: str) -> Column:
         return len(a), len(b), len(a_sizes), int((a_sizes * b_sizes).sum()), digest, keys.tobytes(), times.tobytes()
 
     @text_function(SUMMARY)
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield pd.DataFrame([one(r) for r in rows.itertuples(index=False)], columns=[c.split()[0] for c in SUMMARY.split(", ")])
+    def summary(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        aligner = Aligner(*files)
+        for texts in batches:
+            for part in slices(texts.tolist(), PART):
+                yield pd.DataFrame(list(map(one, aligner.align(part))), columns=[c.split()[0] for c in SUMMARY.split(", ")])
 
-    return summarise(F.col(aligned))
+    return summary(text_or_empty(text))
 
 
 def count_pairs(found: DataFrame) -> DataFrame:
@@ -253,7 +263,7 @@ def count_pairs(found: DataFrame) -> DataFrame:
 
 def link_support(docs: DataFrame, byte_level_path: str, piece_path: str, *, text: str = "text",
                  max_frequent: int = 500_000) -> DataFrame:
-    """Adds what ``summary`` tells of each text's alignment, but for the pairs, and how common its links are.
+    """Adds what ``summarise`` tells of each text's alignment, but for the pairs, and how common its links are.
 
     ``count_sum`` adds up, over all links, how many documents hold a link of the same ids; ``n_best`` counts the links
     whose ids no other partner of the A id beats. Columns of these names are replaced, all other columns stay, and so
@@ -266,8 +276,8 @@ def link_support(docs: DataFrame, byte_level_path: str, piece_path: str, *, text
     folder = new_run_folder(spark, "alignment")
     names = [c.split()[0] for c in SUMMARY.split(", ")]
     own = [c for c in docs.columns if c not in [*names, "n_best", "count_sum"]]
-    texts = docs.withColumns({row: F.monotonically_increasing_id(), "aligned": align_tokens(text, byte_level_path, piece_path)})
-    (texts.withColumn("found", summary("aligned")).select(row, F.struct(*own).alias("own"), "found.*")
+    texts = docs.withColumns({row: F.monotonically_increasing_id(), "found": summarise(text, byte_level_path, piece_path)})
+    (texts.select(row, F.struct(*own).alias("own"), "found.*")
      .write.parquet(f"{folder}/texts"))
     found = spark.read.parquet(f"{folder}/texts")
     count_pairs(found).write.parquet(f"{folder}/pairs")

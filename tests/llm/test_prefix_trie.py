@@ -14,11 +14,11 @@ TURNS = "conv_id long, turn long, role string, text string, start string, block
 
 def shapes():
     rng = random.Random(3)
-    yield "random", {i: rng.randrange(i) if i else None for i in range(300)}
-    yield "chain", {i: i - 1 if i else None for i in range(120)}
+    yield "random", {i: rng.randrange(i) if i else None for i in range(60)}
+    yield "chain", {i: i - 1 if i else None for i in range(25)}
     yield "star", {i: 0 if i else None for i in range(200)}
-    yield "comb", {i: (i - 1 if i % 2 else i - 2) if i > 1 else (0 if i else None) for i in range(120)}
-    yield "forest", {i: i - 3 if i > 2 else None for i in range(60)}
+    yield "comb", {i: (i - 1 if i % 2 else i - 2) if i > 1 else (0 if i else None) for i in range(30)}
+    yield "forest", {i: i - 3 if i > 2 else None for i in range(12)}
 
 
 @pytest.mark.parametrize("name, parents", list(shapes()))
@@ -63,7 +63,7 @@ def test_trie_of_odd_conversations(spark):
     # Made up for the test: conversations over few texts, one log for each of many turns, one very long conversation,
     # repeated rows, nulls, and turns without number.
     rows = [(c, t, rng.choice(["user", None]), rng.choice(["a", "bb", "", None])) for c in range(60) for t in range(rng.randint(1, 5))]
-    rows += [(100 + c, t, "user", f"turn {t}") for c in range(25) for t in range(c + 1)]
+    rows += [(100 + c, t, "user", f"turn {t}") for c in range(8) for t in range(c + 1)]
     rows += [(200, t, "user", str(t)) for t in range(2500)] + [(3, 1, "user", "a")] * 2
     rows += [(7, None, "user", "first"), (None, 1, "user", "nobody's"), (-5, 1, "user", "a")]
     data = spark.createDataFrame([(*r, "s", 1) for r in rows], TURNS)

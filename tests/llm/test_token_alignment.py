@@ -63,6 +63,14 @@ def test_links_and_their_support(spark, plain_groups, most):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_aligned_tokens(spark, plain_groups):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
+    for r in docs.select("text", alignment.align_tokens("text", *map(tokenizer_path, FILES)).alias("x")).select("text", "x.*").collect():
+        a, b, a_sizes, b_sizes = (np.frombuffer(x, "<u4") for x in r[1:])
+        found = [(x.tolist(), y.tolist()) for x, y in zip(*(np.split(ids, np.cumsum(n)[:-1]) for ids, n in ((a, a_sizes), (b, b_sizes))))]
+        assert (found if len(a) else []) == plain_groups(r.text)
+
+
 def test_no_texts(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.link_support(docs, *map(tokenizer_path, FILES)).collect() == []
