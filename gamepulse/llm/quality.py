@@ -7,6 +7,7 @@ their shares say little.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -64,15 +65,14 @@ def repeated_words(words: list[bytes]) -> int:
     return int((np.cumsum(edges) > 0).sum())
 
 
-def js_distance(p: np.ndarray, q: np.ndarray) -> float:
-    """Jensen-Shannon distance (base 2) of two histograms; 0 if either is empty."""
-    if not p.sum() or not q.sum():
-        return 0.0
-    p, q = p / p.sum(), q / q.sum()
+def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Jensen-Shannon distance (base 2) of the histograms in the last axis; 0 if either is empty."""
+    size = p.sum(axis=-1, keepdims=True), q.sum(axis=-1, keepdims=True)
+    p, q = (x / np.maximum(n, 1e-300) for x, n in zip((p, q), size))
     m = (p + q) / 2
     with np.errstate(divide="ignore", invalid="ignore"):
-        d = np.where(p > 0, p * np.log2(p / m), 0).sum() + np.where(q > 0, q * np.log2(q / m), 0).sum()
-    return float(np.sqrt(max(d / 2, 0)))
+        d = (np.where(p > 0, p * np.log2(p / m), 0) + np.where(q > 0, q * np.log2(q / m), 0)).sum(axis=-1)
+    return np.where((size[0] * size[1])[..., 0] > 0, np.sqrt(np.maximum(d / 2, 0)), 0)
 
 
 @dataclass
@@ -86,29 +86,38 @@ class Reference:
 
 
 def language_references(docs: DataFrame, *, text: str = "text", lang: str = "lang", n_words: int = 100,
-                        max_languages: int = 200) -> list[Reference]:
-    """Histograms over all rows with a language, for the ``max_languages`` languages with most rows."""
-    known = docs.select(F.col(lang).alias("lang"), text_or_empty(text).alias("text")).where("lang is not null")
+                        min_share: float = 0.001) -> list[Reference]:
+    """Histograms of every language over all of its rows, in which copies of one text count once.
+
+    That holds for texts that make up ``min_share`` of their language's rows or more, so there are at most 1,000 of
+    them a language; the copies of rarer texts can't shift the shares and are counted as they come.
+    """
+    known = docs.select(F.col(lang).alias("lang"), text_or_empty(text).alias("text")).where("lang is not null").withColumn(
+        "hash", F.xxhash64("text"))
+    copies = known.groupBy("lang", "hash").agg(F.count("*").alias("copies"))
+    rows = copies.groupBy("lang").agg(F.sum("copies").alias("rows"))
+    frequent = copies.where("copies > 1").join(F.broadcast(rows), "lang").where(F.col("copies") >= min_share * F.col("rows"))
+    known = known.join(F.broadcast(frequent.drop("rows")), ["lang", "hash"], "left").withColumn("weight", 1 / F.coalesce("copies", F.lit(1)))
 
     @text_function("array<long>")
     def classes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([np.r_[byte_counts(d := t.encode()) @ CLASS_OF_BYTE, len(d.split())] for t in texts], dtype=object)
 
-    sums = [F.sum(F.get("c", F.lit(i))) for i in range(len(CLASSES) + 1)]  # the last is the number of words
-    by_lang = (known.select("lang", classes("text").alias("c")).groupBy("lang").agg(F.count("*").alias("n"), *sums)
-               .orderBy(F.desc("n"), "lang").limit(max_languages).collect())
-    counts = (known.where(F.col("lang").isin([r["lang"] for r in by_lang]))
-              .select("lang", F.explode(F.split("text", r"[ \t-\r]+")).alias("word")).where("word != ''")
-              .groupBy("lang", "word").agg(F.count("*").alias("n")))
+    sums = [F.sum(F.get("c", F.lit(i)) * F.col("weight")) for i in range(len(CLASSES) + 1)]  # the last is the number of words
+    by_lang = known.select("lang", "weight", classes("text").alias("c")).groupBy("lang").agg(*sums).orderBy("lang").collect()
+    counts = (known.select("lang", "weight", F.explode(F.split("text", r"[ \t-\r]+")).alias("word")).where("word != ''")
+              .groupBy("lang", "word").agg(F.sum("weight").alias("n")))
     each = Window.partitionBy("lang")
-    top = (counts.withColumn("rank", F.row_number().over(each.orderBy(F.desc("n"), "word")))
-           .where(F.col("rank") <= n_words).collect())
+    top = defaultdict(list)
+    for w in (counts.withColumn("rank", F.row_number().over(each.orderBy(F.desc("n"), "word")))
+              .where(F.col("rank") <= n_words).orderBy("lang", "rank").collect()):
+        top[w["lang"]].append((w["word"].encode(), w["n"]))
     found = []
     for r in by_lang:
-        own = [(w["word"].encode(), w["n"]) for w in top if w["lang"] == r["lang"]]
-        rest = r[-1] - sum(n for _, n in own)
-        found.append(Reference(r["lang"], np.array(r[2:-1], float), [w for w, _ in own], np.array([n for _, n in own] + [rest], float)))
+        own = top[r["lang"]]
+        rest = max(r[-1] - sum(n for _, n in own), 0)
+        found.append(Reference(r["lang"], np.array(r[1:-1], float), [w for w, _ in own], np.array([n for _, n in own] + [rest], float)))
     return found
 
 
@@ -116,18 +125,22 @@ def measure(text: str | Column, references: list[Reference]) -> Column:
     """A struct of the counts in ``STATS`` and the distances from the nearest language, by characters and words."""
     words = sorted({w for r in references for w in r.words})
     index = {w: i for i, w in enumerate(words)}
-    places = [np.array([index[w] for w in r.words], int) for r in references]
+    most = max((len(r.words) for r in references), default=0)
+    # For each language, the places of its common words among all, and their counts; shorter lists end in empty places.
+    places = np.array([[index[w] for w in r.words] + [len(words) + 1] * (most - len(r.words)) for r in references], int).reshape(len(references), most)
+    counts = np.array([np.r_[r.counts[:-1], np.zeros(most - len(r.words)), r.counts[-1]] for r in references]).reshape(len(references), most + 1)
+    classes = np.array([r.classes for r in references]).reshape(len(references), len(CLASSES))
 
     def one(text: str) -> tuple:
         data = text.encode()
         found, by_byte = data.split(), byte_counts(data)
         lines = [x for x in data.split(b"\n") if x.strip()]
-        common = np.bincount([index.get(w, len(words)) for w in found] or [len(words)], minlength=len(words) + 1)
-        of = [np.r_[common[p], len(found) - common[p].sum()] for p in places]
+        common = np.bincount([index.get(w, len(words)) for w in found] or [len(words)], minlength=len(words) + 2)[places]
+        of = np.column_stack([common, len(found) - common.sum(axis=1)])
         return (len(found), int(by_byte[~IS_INSIDE & ~IS_BLANK].sum()), int(by_byte[IS_SYMBOL].sum()),
                 len(lines) - len(set(lines)), repeated_words(found),
-                min((js_distance(by_byte @ CLASS_OF_BYTE, r.classes) for r in references), default=0.0),
-                min((js_distance(h, r.counts) for h, r in zip(of, references)), default=0.0))
+                float(js_distance(by_byte @ CLASS_OF_BYTE, classes).min()) if references else 0.0,
+                float(js_distance(of, counts).min()) if references else 0.0)
 
     schema = STATS + ", char_distance double, word_distance double"
 

@@ -179,3 +179,26 @@ def test_clean_texts_stay_and_junk_goes(spark):
     assert found == {i: i < 100 for i in found}
     assert quality.judge_quality(docs(spark, rows)).columns[:5] == ["doc_id", "text", "lang", "key", "bitmap"]
     assert quality.judge_quality(docs(spark, rows).select(F.col("text"), F.lit(None).cast("string").alias("lang"))).count() == 40
+
+
+def made_up_language(rng, letters):
+    """Made up for the test: 60 nonsense words, common ones first."""
+    words = ["".join(rng.choice(letters) for _ in range(rng.randint(2, 8))) for _ in range(60)]
+    return lambda n: " ".join(words[min(int(rng.expovariate(0.08)), 59)] for _ in range(n))
+
+
+def test_many_copies_of_a_short_text_change_no_other_verdict(spark):
+    rng = random.Random(8)
+    own, foreign = made_up_language(rng, "aeiostrn"), made_up_language(rng, "xyzqwkjv")
+    rows = [(i, own(250), "a") for i in range(120)] + [(i, foreign(250), "b") for i in range(120, 240)]
+    copies = [(1000 + i, "UNUSUAL 1 TEXT 2 OF 3 MANY 4 NUMBERS 5 " + own(40), "a") for i in range(1)] * 5000
+    verdicts = lambda given: {r.doc_id: r.kept for r in quality.judge_quality(docs(spark, given)).where("doc_id < 1000").collect()}
+    alone = verdicts(rows)
+    assert sum(alone.values()) > 200 and verdicts(rows + copies) == alone
+
+
+def test_every_language_has_a_reference(spark):
+    rng = random.Random(9)
+    rows = [(i, made_up_language(rng, "abcdefghijklmnop")(60), f"l{i}") for i in range(230)]
+    found = quality.language_references(docs(spark, rows))
+    assert len(found) == 230 and {r.lang for r in found} == {lang for *_, lang in rows}
