@@ -29,7 +29,7 @@ class IngestJob:
         self.tables = Tables(spark, data_dir)
         self.root = (warehouse or new_run_folder(spark, "ingest")).rstrip("/")
         self.games_table = VersionedTable(spark, f"{self.root}/games")
-        self.appended = AppendTable(spark, f"{self.root}/snapshots_appended", "day")
+        self.appended = AppendTable(spark, f"{self.root}/snapshots_appended", "day", "run")
         self.quarantine_rows = AppendTable(spark, f"{self.root}/quarantine/snapshots", "run_id")
         self.quarantine_pages = AppendTable(spark, f"{self.root}/quarantine/pages", "run_id")
         self.log_path = f"{self.root}/ingest_log"
@@ -42,10 +42,15 @@ class IngestJob:
         g = self.games_table.read()
         return g if g is not None else self.tables.games.select(*I.GAME_COLUMNS)
 
-    def snapshots(self) -> DataFrame:
+    def snapshots(self, besides: DataFrame | None = None) -> DataFrame:
+        """Stored and appended snapshots, without those that the runs of ``besides`` appended."""
         base = self.tables.snapshots.select(*I.SNAPSHOT_COLUMNS)
         extra = self.appended.read()
-        return base if extra is None else base.unionByName(extra.select(*I.SNAPSHOT_COLUMNS))
+        if extra is None:
+            return base
+        if besides is not None:
+            extra = extra.join(besides.select("run_id"), "run_id", "left_anti")
+        return base.unionByName(extra.select(*I.SNAPSHOT_COLUMNS))
 
     def log(self) -> DataFrame:
         if exists(self.spark, self.log_path):
@@ -53,7 +58,11 @@ class IngestJob:
         return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def run(self, responses: DataFrame, files: DataFrame | None = None) -> DataFrame:
-        """Ingest every completed run of ``responses`` not yet in the log; returns their report rows."""
+        """Ingest every completed run of ``responses`` not yet in the log; returns their report rows.
+
+        The log is written last. A run that an earlier attempt stored but didn't log is compared with the snapshots of
+        other runs only, and its snapshots take the place of those it stored, so it counts and stores the same again.
+        """
         files = files if files is not None else self.tables.artwork_files
         runs = I.completed_runs(responses).join(self.log().select("run_id"), "run_id", "left_anti").cache()
         if runs.isEmpty():
@@ -64,11 +73,11 @@ class IngestJob:
         parts = I.run_inputs(todo, files)
         incoming = I.incoming_games(parts["deduped"], parts["described"], keep_listing_text=True)
         new_games = I.upsert_games(self._games_with_order(), incoming, runs)
-        appended = I.new_snapshots(self.snapshots(), parts["assembled"], runs).cache()
+        appended = I.new_snapshots(self.snapshots(besides=runs), parts["assembled"], runs).cache()
         report = I.run_report(runs, parts["catalog"], parts["deduped"], appended, parts["assembled"]).cache()
         report.count()
         self.games_table.write(new_games)
-        self.appended.append(appended.drop("run_id").withColumn("day", F.to_date("snapshot_time")))
+        self.appended.replace(appended.withColumns({"day": F.to_date("snapshot_time"), "run": F.col("run_id")}))
         self.quarantine_rows.replace(parts["assembled"].where(F.col("rejected")))
         logged = report.join(runs.select("run_id", "completed_at"), "run_id", "inner")
         logged.select(*[c.split(" ")[0] for c in LOG_SCHEMA.split(", ")]).write.mode("append").parquet(self.log_path)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def filesystem(spark: SparkSession, path: str):
@@ -61,20 +63,20 @@ class VersionedTable:
 
 
 class AppendTable:
-    """An append-only table partitioned by a column (a day, for snapshots)."""
+    """An append-only table partitioned by one or more columns (a day, for snapshots)."""
 
-    def __init__(self, spark: SparkSession, root: str, partition_col: str):
+    def __init__(self, spark: SparkSession, root: str, *partition_cols: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.partition_col = partition_col
+        self.partition_cols = partition_cols
 
     def append(self, df: DataFrame) -> None:
-        df.write.mode("append").partitionBy(self.partition_col).parquet(self.root)
+        df.write.mode("append").partitionBy(*self.partition_cols).parquet(self.root)
 
     def replace(self, df: DataFrame) -> None:
         """Like ``append``, but rows of ``df`` take the place of those stored under the same partition values."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition_col).parquet(self.root))
+         .partitionBy(*self.partition_cols).parquet(self.root))
 
     def read(self, schema=None) -> DataFrame | None:
         """All rows, or None as long as none was stored."""
@@ -84,3 +86,38 @@ class AppendTable:
         if schema is not None:
             r = r.schema(schema)
         return r.parquet(self.root)
+
+
+class StreamState:
+    """A table that a stream's batches keep current, in parts of which a batch rewrites only those it touches.
+
+    Each part, a value of the column ``part``, has two slots. A batch reads the newest slot that an earlier batch
+    wrote and writes to the other one. So a batch that is replayed after a crash finds the same rows again, and what
+    it wrote in its first attempt is replaced. ``schema`` names the columns, the part among them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, part: str):
+        self.spark, self.part = spark, part
+        self.table = AppendTable(spark, root, part, "slot")
+        self.empty = spark.createDataFrame([], schema)
+        self.schema = f"{schema}, written_by long, slot int"
+
+    def _newest(self, stored: DataFrame) -> tuple[DataFrame, dict]:
+        slots = dict(stored.groupBy(self.part).agg(F.max(F.struct("written_by", "slot")).alias("m"))
+                     .select(self.part, "m.slot").collect())
+        in_slot = [(F.col("slot") == k) & F.col(self.part).isin([p for p, s in slots.items() if s == k]) for k in (0, 1)]
+        return stored.where(in_slot[0] | in_slot[1]).select(self.empty.columns), slots
+
+    def read(self) -> DataFrame:
+        stored = self.table.read(self.schema)
+        return self.empty if stored is None else self._newest(stored)[0]
+
+    def update(self, batch_id: int, touched: list, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replaces the rows of the parts ``touched`` by what ``change`` makes of those that earlier batches left."""
+        stored = self.table.read(self.schema)
+        before, slots = self.empty, {}
+        if stored is not None:
+            before, slots = self._newest(stored.where(F.col(self.part).isin(touched) & (F.col("written_by") < batch_id)))
+        second = F.col(self.part).isin([p for p, s in slots.items() if s == 0])
+        self.table.replace(change(before).withColumns({"written_by": F.lit(batch_id).cast("long"), "slot": second.cast("int")})
+                           .repartition(self.part))

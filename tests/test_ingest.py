@@ -213,3 +213,37 @@ def test_ingest_runs_replay_changes_nothing(spark, sf_mid, tmp_path):
     assert sorted(map(tuple, job.games().collect())) == games1 and job.snapshots().count() == snaps1
     appended = sum(r.snapshots_appended for r in first)
     assert snaps1 == job.tables.snapshots.count() + appended
+
+
+def test_a_run_stopped_before_its_log_counts_and_stores_the_same_again(spark, tmp_path, monkeypatch):
+    """Two made-up runs; the job stops after it stored the second one's snapshots, before it logged the run."""
+    at = lambda m: dt.datetime(2025, 3, 1, 0, m)
+    item = lambda i: {"id": i, "rootPlaceId": i, "name": f"g{i}", "playing": i, "visits": 5, "favoritedCount": 1}
+
+    def pages(run, minute, ids):
+        data = json.dumps({"data": [item(i) for i in ids]})
+        return [(run, at(minute), "creator_games", 1, 1, data), (run, at(minute + 1), "details", None, 1, data),
+                (run, at(minute + 2), "complete", None, None, "")]
+
+    schema = "run_id string, fetched_at timestamp_ntz, feed string, owner_id bigint, page int, body string"
+    responses = spark.createDataFrame(pages("1", 0, [1, 2]) + pages("2", 10, [2, 3, 4]), schema)
+    spark.createDataFrame([], "id bigint, name string, description string, created_at timestamp_ntz, updated_at timestamp_ntz").write.parquet(
+        str(tmp_path / "games.parquet"))
+    spark.createDataFrame([], "game_id bigint, snapshot_time timestamp_ntz, playing int, visits bigint, favorites int, likes int, "
+                          "dislikes int, icon_data binary, thumbnail_data binary").write.parquet(str(tmp_path / "snapshots.parquet"))
+    spark.createDataFrame([], "url string, fetched_at timestamp_ntz, length bigint, content binary").write.parquet(
+        str(tmp_path / "artwork_files.parquet"))
+
+    from gamepulse.plans.ingest import IngestJob
+    job = IngestJob(spark, str(tmp_path), str(tmp_path / "wh"))
+    job.run(responses.where("run_id = '1'"))
+    with monkeypatch.context() as m:
+        m.setattr(job.quarantine_rows, "replace", lambda df: 1 / 0)  # comes after the snapshots, before the log
+        with pytest.raises(ZeroDivisionError):
+            job.run(responses)
+    assert job.snapshots().count() == 5 and job.log().count() == 1
+    again = IngestJob(spark, str(tmp_path), str(tmp_path / "wh"))
+    again.run(responses)
+    report = {r.run_id: (r.games_listed, r.games_upserted, r.snapshots_appended, r.snapshots_rejected) for r in again.log().collect()}
+    assert report == {"1": (2, 2, 2, 0), "2": (3, 3, 3, 0)}
+    assert again.snapshots().count() == 5 and again.games().count() == 4

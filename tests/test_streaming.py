@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gamepulse.operators import changes as CH
 from gamepulse.plans.ingest import IngestJob
+from gamepulse.sources.store import StreamState
 from gamepulse.streaming import jobs as J
 
 
@@ -99,3 +100,38 @@ def test_stream_asset_changes_carries_hashes_over_batches(spark, tmp_path):
         (1, "icon", day(2), None, md5(b"a")), (1, "icon", day(4), md5(b"a"), md5(b"b")),
         (1, "thumbnail", day(5), None, md5(b"t")),
         (2, "icon", day(2), None, md5(b"x")), (2, "icon", day(2), md5(b"x"), md5(b"y"))], key=str)
+
+
+def _streamed(spark, folder, batches, schema, start):
+    """Starts a stream for each batch, one after the other, over all that has landed so far."""
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(folder / str(i)))
+        q, result = start(spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(folder)))
+        q.awaitTermination()
+    return result
+
+
+def test_daily_activity_counts_late_and_repeated_rows(spark, tmp_path):
+    schema = "game_id bigint, snapshot_time timestamp_ntz, playing int, visits bigint"
+    at = lambda d, h: datetime(2024, 1, d, h)
+    batches = [[(1, at(1, 5), 10, 100), (1, at(1, 6), 20, 90), (2, at(1, 5), 3, 1)],
+               [(1, at(2, 0), 7, 200), (1, at(1, 23), 60, 150)],
+               [(1, at(1, 5), 10, 100), (None, at(2, 1), None, 5)]]
+    days = _streamed(spark, tmp_path / "in", batches, schema,
+                     lambda src: J.stream_daily_activity(spark, "", out=str(tmp_path / "out"), source=src))
+    found = {(r.game_id, r.day.day): (r.snapshot_count, r.playing_sum, r.max_playing, r.max_visits) for r in days.read().collect()}
+    assert found == {(1, 1): (4, 100, 60, 150), (2, 1): (1, 3, 3, 1), (1, 2): (1, 7, 7, 200), (None, 2): (1, None, None, 5)}
+
+
+def test_state_replaces_only_touched_parts_and_survives_a_replay(spark, tmp_path):
+    state = StreamState(spark, str(tmp_path / "state"), "k int, n int, part int", "part")
+    add = lambda rows: lambda before: before.unionByName(spark.createDataFrame(rows, "k int, n int, part int")).groupBy("k", "part").agg(
+        F.sum("n").cast("int").alias("n"))
+    files = lambda part: {p for p in (tmp_path / "state" / f"part={part}").rglob("*.parquet")}
+    state.update(0, [1, 2], add([(1, 1, 1), (2, 1, 2)]))
+    before = files(2)
+    for _ in range(2):  # the second is the replay
+        state.update(1, [1], add([(1, 10, 1), (3, 5, 1)]))
+    state.update(2, [1, 3], add([(1, 100, 1), (4, 4, 3)]))
+    assert {(r.part, r.k): r.n for r in state.read().collect()} == {(1, 1): 111, (1, 3): 5, (2, 2): 1, (3, 4): 4}
+    assert files(2) == before
