@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -96,3 +96,31 @@ def banded_quantiles(df, columns: list[str], q: float, *, accuracy: int = 100000
         exact = df.agg(*[F.percentile(F.col(c), q).alias(c) for c in rest]).first()
         out.update({c: (float(exact[c]) if exact[c] is not None else None) for c in rest})
     return out
+
+
+def grouped_quantile(df: DataFrame, keys: list[str], column: str, q: float, name: str, *, accuracy: int = 100_000) -> DataFrame:
+    """(keys, ``name``): each group's exact quantile, as ``percentile`` gives it, without a buffer over its values.
+
+    An approximate quantile with a rank error of at most n / accuracy bounds a
+    band of values that holds the wanted ranks; small groups are taken whole.
+    Values below the band are only counted, and those above are left out, so the
+    ordering that follows sees a few values of each group. Groups without values
+    are absent; NaN is the largest value.
+    """
+    near, small = 5 / accuracy, min(accuracy, 10_000)
+    value, size, band, copies, last = (F.col(f"quantile {x}") for x in ("value", "size", "band", "copies", "last"))
+    values = df.select(*keys, F.col(column).cast("double").alias("quantile value")).where(value.isNotNull())
+    bands = values.groupBy(*keys).agg(F.count("*").alias("quantile size"), F.percentile_approx(
+        value, F.array(F.lit(max(q - near, 0.0)), F.lit(min(q + near, 1.0))), accuracy).alias("quantile band"))
+    near_by = values.join(bands, keys).where((size <= small) | (value <= band[1])).select(
+        *keys, size, F.when((size <= small) | (value >= band[0]), value).alias("quantile value"))  # null: below the band
+    up_to = Window.partitionBy(*keys).orderBy(value.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = near_by.groupBy(*keys, size, value).agg(F.count("*").alias("quantile copies")).withColumn(
+        "quantile last", F.sum(copies).over(up_to) - 1)
+    at = q * (size - 1)
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank > last - copies) & (rank <= last), value))
+
+    low, high, part = value_at(F.floor(at)), value_at(F.ceil(at)), F.max(at - F.floor(at))
+    return ranked.groupBy(*keys).agg(F.when(low == high, low).otherwise((1 - part) * low + part * high).alias(name))

@@ -10,6 +10,8 @@ driver and a busy game collapses map-side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,11 +117,15 @@ def assemble_snapshots(deduped: DataFrame, details: DataFrame, votes: DataFrame,
         (F.col("playing").isNull() | F.col("visits").isNull() | F.col("favorites").isNull()).alias("rejected"))
 
 
-def run_inputs(responses: DataFrame, files: DataFrame) -> dict[str, DataFrame]:
-    """The per-run building blocks shared by the ingest steps."""
-    catalog = creator_catalog(responses, with_order=True)
-    deduped = dedupe_catalog(clean_catalog(catalog))
-    details = R.parse_details(responses)
+def run_inputs(responses: DataFrame, files: DataFrame, *, hold: Callable[[DataFrame], DataFrame] = lambda df: df
+               ) -> dict[str, DataFrame]:
+    """The per-run building blocks shared by the ingest steps.
+
+    ``hold`` gets the parsed pages that several steps read, none of them with images; a job may persist them.
+    """
+    catalog = hold(creator_catalog(responses, with_order=True))
+    deduped = hold(dedupe_catalog(clean_catalog(catalog)))
+    details = hold(R.parse_details(responses))
     return {
         "catalog": catalog,
         "deduped": deduped,

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamepulse.functions.stats import row_like_ratio
-from gamepulse.functions.timefn import trailing
-from gamepulse.operators.assets import content_hash
+from gamepulse.functions.stats import grouped_quantile, row_like_ratio
+from gamepulse.functions.timefn import elapsed_micros, trailing, ts_lit
+from gamepulse.operators.assets import asset_rows, content_hash, profiled_assets
 from gamepulse.operators.catalog import in_catalog
+from gamepulse.session import work_dir
 
 STYLE_KEY = ["asset_type", "visual_style"]
 
@@ -57,7 +58,8 @@ def style_rows(scored: DataFrame, profiles: DataFrame) -> DataFrame:
 def style_performance(rows: DataFrame) -> DataFrame:
     """Per asset type and style: counts, score spread, players and image means, and a trend score.
 
-    Means are rounded to 3 places before the trend score is formed.
+    Means are rounded to 3 places before the trend score is formed. ``rows`` is read several times, so it should be
+    stored rather than measured anew.
     """
     def r3(c):
         return F.bround(c, 3)
@@ -67,7 +69,6 @@ def style_performance(rows: DataFrame) -> DataFrame:
         r3(F.avg("performance_score")).alias("performance_score_mean"),
         r3(F.stddev_samp("performance_score")).alias("performance_score_std"),
         r3(F.avg("avg_playing")).alias("avg_playing_mean"),
-        r3(F.median("avg_playing")).alias("avg_playing_median"),
         r3(F.avg("like_ratio")).alias("like_ratio_mean"),
         r3(F.avg("saturation_mean")).alias("saturation_mean"),
         r3(F.avg("brightness_mean")).alias("brightness_mean"),
@@ -76,7 +77,11 @@ def style_performance(rows: DataFrame) -> DataFrame:
         r3(F.avg("confidence_score")).alias("confidence_score_mean"))
     trend = (0.4 * F.col("performance_score_mean") + 0.3 * F.col("avg_playing_mean") / 100
              + 0.3 * 10 * F.coalesce(F.col("like_ratio_mean"), F.lit(0.0)))
-    return g.withColumn("trend_score", trend).orderBy(F.desc("trend_score"), *STYLE_KEY)
+    names = g.columns
+    names.insert(names.index("avg_playing_mean") + 1, "avg_playing_median")
+    median = grouped_quantile(rows, STYLE_KEY, "avg_playing", 0.5, "median").withColumn("avg_playing_median", r3("median"))
+    return (g.join(median, STYLE_KEY, "left").select(*names).withColumn("trend_score", trend)
+            .orderBy(F.desc("trend_score"), *STYLE_KEY))
 
 
 def top_styles(perf: DataFrame, *, limit: int = 10) -> DataFrame:
@@ -139,3 +144,46 @@ def confidence_metrics(perf: DataFrame, *, full_sample: int = 100) -> DataFrame:
         F.bround(feature, 3).alias("feature_confidence"), F.bround(sample, 3).alias("sample_confidence"),
         F.when(F.col("n") > 0, F.bround((feature + sample) / 2, 3)).otherwise(F.lit(0.0)).alias("overall_confidence"),
         F.col("n").alias("styles"))
+
+
+def face_effect(games: DataFrame, snapshots: DataFrame, faces: DataFrame, *, as_of=None, days: int = 30) -> DataFrame:
+    """Players and like ratios of games whose newest artwork shows a face, against those of the others.
+
+    One row per asset type and ``has_face``. Games and their means are those of ``visual_cohort`` without limit; a like
+    ratio of 0 or none reads as 0.5. An image has a face if any row of ``faces`` counts one.
+    """
+    work_dir(games.sparkSession)
+    cohort = visual_cohort(games, snapshots, as_of=as_of, days=days, limit=None)
+    shown = (asset_rows(snapshots.where(trailing(F.col("snapshot_time"), as_of, days))).groupBy("game_id", "asset_type")
+             .agg(F.max(F.struct("snapshot_time", "image_hash")).alias("newest")).withColumn("image_hash", F.col("newest.image_hash")))
+    ratio = F.when(F.col("like_ratio") > 0, F.col("like_ratio")).otherwise(0.5)
+    with_face = faces.where("face_count > 0").select("image_hash", F.lit(True).alias("face")).distinct()
+    rows = (shown.join(cohort, "game_id").join(with_face, "image_hash", "left")
+            .select("asset_type", F.coalesce("face", F.lit(False)).alias("has_face"), "avg_playing", ratio.alias("like_ratio")).checkpoint())
+    key = ["asset_type", "has_face"]
+    means = rows.groupBy(*key).agg(F.count("*").alias("game_count"), F.avg("avg_playing").alias("avg_playing"), F.avg("like_ratio").alias("like_ratio"))
+    return means.join(grouped_quantile(rows, key, "avg_playing", 0.5, "median_playing"), key).select(
+        *key, "game_count", "avg_playing", "median_playing", "like_ratio")
+
+
+def style_share_trend(games: DataFrame, snapshots: DataFrame, faces: DataFrame, *, as_of=None, limit: int = 500,
+                      min_snapshots: int = 2) -> DataFrame:
+    """Per week and asset type, the share of each visual style among the ``limit`` most played games' newest artwork.
+
+    Weeks end at ``as_of`` and every 7 days before it, back to the first snapshot. All weeks are ranked together.
+    """
+    work_dir(games.sparkSession)
+    week = F.floor(elapsed_micros(F.col("snapshot_time"), ts_lit(as_of)) / (7 * 86_400_000_000))
+    past = snapshots.where(F.col("snapshot_time") <= ts_lit(as_of))
+    played = past.groupBy(week.alias("week"), "game_id").agg(F.avg("playing").alias("avg_playing"), F.count("*").alias("n")).where(F.col("n") >= min_snapshots)
+    best = Window.partitionBy("week").orderBy(F.desc("avg_playing"), "game_id")
+    leaders = in_catalog(played, games).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit).select("week", "game_id")
+    shown = (asset_rows(past).groupBy(week.alias("week"), "game_id", "asset_type").agg(F.max(F.struct("snapshot_time", "image_hash")).alias("newest"))
+             .join(leaders, ["week", "game_id"]).select("week", "asset_type", F.col("newest.image_hash").alias("image_hash")).checkpoint())
+    counted = faces.groupBy("image_hash").agg(F.max("face_count").alias("face_count"))
+    styles = profiled_assets(past, hashes=shown, faces=counted).select("image_hash", "visual_style")
+    per_style = shown.join(styles, "image_hash").groupBy("week", "asset_type", "visual_style").agg(F.count("*").alias("n"))
+    shares = F.map_from_entries(F.sort_array(F.collect_list(F.struct("visual_style", "n"))))
+    return per_style.groupBy("week", "asset_type").agg(F.sum("n").alias("game_count"), shares.alias("counts")).select(
+        (ts_lit(as_of) - F.make_dt_interval(F.col("week").cast("int") * 7)).alias("week_end"), "asset_type", "game_count",
+        F.transform_values("counts", lambda _, n: n / F.col("game_count")).alias("style_shares"))

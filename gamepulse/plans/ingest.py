@@ -70,19 +70,26 @@ class IngestJob:
             return self.spark.createDataFrame([], LOG_SCHEMA).drop("completed_at")
         todo = responses.join(runs.select("run_id"), "run_id", "left_semi")
         self.quarantine_pages.replace(R.unparsable_pages(todo))
-        parts = I.run_inputs(todo, files)
+        held = [runs]
+
+        def hold(df: DataFrame) -> DataFrame:
+            held.append(df.persist())
+            return held[-1]
+
+        parts = I.run_inputs(todo, files, hold=hold)
         incoming = I.incoming_games(parts["deduped"], parts["described"], keep_listing_text=True)
         new_games = I.upsert_games(self._games_with_order(), incoming, runs)
-        appended = I.new_snapshots(self.snapshots(besides=runs), parts["assembled"], runs).cache()
-        report = I.run_report(runs, parts["catalog"], parts["deduped"], appended, parts["assembled"]).cache()
+        appended = I.new_snapshots(self.snapshots(besides=runs), parts["assembled"], runs)
+        appended = hold(appended)
+        report = hold(I.run_report(runs, parts["catalog"], parts["deduped"], appended, parts["assembled"]))
         report.count()
         self.games_table.write(new_games)
         self.appended.replace(appended.withColumns({"day": F.to_date("snapshot_time"), "run": F.col("run_id")}))
         self.quarantine_rows.replace(parts["assembled"].where(F.col("rejected")))
         logged = report.join(runs.select("run_id", "completed_at"), "run_id", "inner")
         logged.select(*[c.split(" ")[0] for c in LOG_SCHEMA.split(", ")]).write.mode("append").parquet(self.log_path)
-        appended.unpersist()
-        runs.unpersist()
+        for df in held:
+            df.unpersist()
         return report
 
 

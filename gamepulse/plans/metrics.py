@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gamepulse.operators import catalog as C
 from gamepulse.operators.series import series_features as _series
-from gamepulse.sources.tables import Tables
+from gamepulse.sources.tables import Tables, run_sql
 
 
 def game_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +69,32 @@ def retrain_decision(spark: SparkSession, data_dir: str, *, as_of=None) -> DataF
     return C.retrain_decision(t.snapshots, t.training_runs, as_of=as_of)
 
 
+NAMED_GAMES = """
+SELECT g.id, g.name, count(*) AS snapshots, avg(s.playing) AS avg_playing, max(s.playing) AS max_playing
+FROM games g JOIN snapshots s ON s.game_id = g.id
+WHERE contains(lower(g.name), lower(:text)) AND s.snapshot_time >= CAST(:since AS TIMESTAMP_NTZ)
+GROUP BY g.id, g.name
+"""
+
+
+def sql_query(spark: SparkSession, data_dir: str, *, statement: str | None = None, **values) -> DataFrame:
+    """The rows of an SQL query over the stored tables, its ``:name`` marks filled from ``values``.
+
+    Without a statement: the players since April 2025 of games with "simulator" in their name.
+    """
+    if statement is None:
+        statement, values = NAMED_GAMES, {"text": "simulator", "since": "2025-04-01"} | values
+    return run_sql(spark, data_dir, statement, **values)
+
+
+SQL_QUERY_SQL = """
+SELECT g.id, g.name, count(*) AS snapshots, avg(s.playing) AS avg_playing, max(s.playing) AS max_playing
+FROM games g JOIN snapshots s ON s.game_id = g.id
+WHERE lower(g.name) LIKE '%simulator%' AND s.snapshot_time >= TIMESTAMP '2025-04-01'
+GROUP BY g.id, g.name
+"""
+
+
 def latest_training(spark: SparkSession, data_dir: str, *, as_of=None) -> DataFrame:
     return C.latest_training(Tables(spark, data_dir).training_runs, as_of=as_of)
 

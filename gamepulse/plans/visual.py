@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gamepulse.functions.timefn import ts_lit
 from gamepulse.operators import assets as A
 from gamepulse.operators import styles as S
-from gamepulse.session import new_run_folder
+from gamepulse.session import new_run_folder, work_dir
 from gamepulse.sources.store import AppendTable
 from gamepulse.sources.tables import Tables
 
@@ -39,7 +39,8 @@ class VisualTrendJob:
 
     def performance(self) -> DataFrame:
         if self._perf is None:
-            self._perf = S.style_performance(S.style_rows(self.scored, self.profiles)).cache()
+            work_dir(self.spark)
+            self._perf = S.style_performance(S.style_rows(self.scored, self.profiles).checkpoint()).checkpoint()
         return self._perf
 
     def report(self) -> DataFrame:
@@ -132,8 +133,7 @@ def trend_report(spark: SparkSession, data_dir: str, *, as_of=None, warehouse: s
     """The nested report row; the run is also appended to the analysis metadata."""
     start = time.time()
     job = _job(spark, data_dir, as_of=as_of)
-    rep = job.report().cache()
-    rep.count()
+    rep = job.report().checkpoint()
     job.log_run(rep, warehouse or new_run_folder(spark, "visual"), time.time() - start)
     return rep
 
@@ -143,8 +143,7 @@ def visual_trend_report(spark: SparkSession, data_dir: str, *, as_of=None, out:
     start = time.time()
     root = out or new_run_folder(spark, "visual")
     job = _job(spark, data_dir, as_of=as_of)
-    rep = job.report().cache()
-    rep.count()
+    rep = job.report().checkpoint()
     export_reports(rep, job.performance(), f"{root}/exports")
     job.log_run(rep, root, time.time() - start)
     return rep
@@ -158,6 +157,18 @@ def export_reports_query(spark: SparkSession, data_dir: str, *, as_of=None, out:
     return spark.read.option("header", True).option("inferSchema", True).csv(paths["styles"])
 
 
+def face_effect(spark: SparkSession, data_dir: str, *, as_of=None) -> DataFrame:
+    """Whether games do better with a face on their artwork."""
+    t = Tables(spark, data_dir)
+    return S.face_effect(t.games, t.snapshots, t.artwork_faces, as_of=as_of)
+
+
+def style_share_trend(spark: SparkSession, data_dir: str, *, as_of=None, limit: int = 500) -> DataFrame:
+    """Which styles the most played games use, week by week."""
+    t = Tables(spark, data_dir)
+    return S.style_share_trend(t.games, t.snapshots, t.artwork_faces, as_of=as_of, limit=limit)
+
+
 AS_OF_SQL = "TIMESTAMP '2025-05-01 00:00:00'"
 
 VISUAL_COHORT_SQL = f"""
@@ -179,3 +190,17 @@ s AS (SELECT game_id, (least(avg_playing / 1000, 10) + least(avg_visits / 1e6, 1
       FROM c)
 SELECT * FROM s WHERE performance_score >= 1.0
 """
+
+FACE_EFFECT_SQL = f"""
+WITH w AS (SELECT * FROM snapshots WHERE snapshot_time > {AS_OF_SQL} - INTERVAL 30 DAY AND snapshot_time <= {AS_OF_SQL}),
+c AS (SELECT game_id, avg(playing) AS avg_playing, avg(CASE WHEN likes + dislikes > 0 THEN likes / (likes + dislikes)::DOUBLE END) AS r
+      FROM w WHERE (icon_data IS NOT NULL OR thumbnail_data IS NOT NULL) AND game_id IN (SELECT id FROM games)
+      GROUP BY game_id HAVING count(*) >= 5),
+a AS (SELECT game_id, 'icon' AS asset_type, snapshot_time, md5(icon_data) AS h FROM w WHERE octet_length(icon_data) > 0
+      UNION ALL SELECT game_id, 'thumbnail', snapshot_time, md5(thumbnail_data) FROM w WHERE octet_length(thumbnail_data) > 0),
+n AS (SELECT game_id, asset_type, h FROM a QUALIFY row_number() OVER (PARTITION BY game_id, asset_type ORDER BY snapshot_time DESC, h DESC) = 1)
+SELECT asset_type, h IN (SELECT image_hash FROM artwork_faces WHERE face_count > 0) AS has_face, count(*) AS game_count,
+       avg(avg_playing) AS avg_playing, quantile_cont(avg_playing, 0.5) AS median_playing,
+       avg(CASE WHEN r > 0 THEN r ELSE 0.5 END) AS like_ratio
+FROM n JOIN c USING (game_id) GROUP BY ALL
+"""

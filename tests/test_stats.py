@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gamepulse.functions.stats import banded_quantiles
+from gamepulse.functions.stats import banded_quantiles, grouped_quantile
 from gamepulse.operators.models import median_imputer
 
 
@@ -51,3 +51,15 @@ def test_median_imputer_fills_exact_training_medians(spark):
         assert all(r[0] == pytest.approx(float(want[c]), abs=1e-12) for r in filled)
         kept = got.where(F.col(c).isNotNull()).where(F.col(c) != F.col(f"{c}_f")).count()
         assert kept == 0
+
+
+@pytest.mark.parametrize("accuracy, q", [(20, 0.5), (20, 0.3), (100, 0.9), (100_000, 0.5), (100_000, 0.0), (100_000, 1.0)])
+def test_grouped_quantiles_equal_exact_percentile(spark, accuracy, q):
+    rng = np.random.default_rng(3)
+    rows = [(k, float(x)) for k, n in (("a", 1), ("b", 2), ("c", 5), ("d", 900)) for x in rng.normal(0, 9, n).round(int(n < 900))]
+    rows += [("a", None), ("e", None), ("f", float("nan")), ("f", 1.0), ("f", 2.0), ("g", float("inf")), ("g", 3.0)]
+    rows += [("t", float(x)) for x in rng.integers(0, 3, 700)]  # ties
+    df = spark.createDataFrame(rows, "k string, x double")
+    found = {r.k: r.m for r in grouped_quantile(df, ["k"], "x", q, "m", accuracy=accuracy).collect()}
+    want = {r.k: r.m for r in df.groupBy("k").agg(F.percentile("x", q).alias("m")).collect() if r.m is not None}
+    assert found == pytest.approx(want, rel=1e-12, nan_ok=True)
