@@ -15,7 +15,7 @@ SNAPSHOTS = ("game_id bigint, snapshot_time timestamp_ntz, playing int, visits b
 
 
 def test_style_shares_of_the_most_played_games(spark):
-    dark, bright = (encode_rgb(np.full((8, 8, 3), c, np.uint8)) for c in ((10, 10, 10), (250, 20, 20)))
+    dark, bright = encode_rgb(np.full((8, 8, 3), 10, np.uint8)), encode_rgb(np.random.default_rng(1).integers(0, 256, (8, 8, 3)))
     at = lambda day, hour=0: datetime(2025, 4, day, hour)
     row = lambda game, time, playing, icon: (game, time, playing, 1, 1, 1, 1, icon, None)
     rows = [row(1, at(29), 90, dark), row(1, at(30), 90, bright),  # the newest image counts
