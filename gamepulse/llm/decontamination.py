@@ -203,7 +203,7 @@ class PassageFinder:
                     for item_id, pattern in self.exact:
                         if m := pattern.search(text):
                             found[item_id] = (item_id, m.start(), m.end() - 2, 0, 1.0)
-            yield from (sorted(m.values()) for m in matches)
+            yield from (sorted(m.values(), key=lambda x: (x[0] is not None, x)) for m in matches)
 
 
 def _finder(items: list[tuple[int, str]], similarity: float, min_words: int):
@@ -224,7 +224,8 @@ def benchmark_matches(text: str | Column, benchmark: DataFrame, *, similarity: f
     """The benchmark items found in each text, as an array of ``MATCHES``; empty for null texts.
 
     ``benchmark`` has ``item_id`` and ``text``. Case and punctuation don't count. A passage matches if its edit
-    distance is at most ``1 - similarity`` of the item's length. Items under ``min_words`` words are too common to
+    distance is at most ``1 - similarity`` of the item's length; ``end`` is where it ends, and ``start`` lies the item's
+    length before that. Items under ``min_words`` words are too common to
     tell anything and match nothing; items under 32 characters match exactly. Items are sent to the tasks in blocks
     of about ``block_chars`` characters, each of which takes its own pass over the texts.
     """

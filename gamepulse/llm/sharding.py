@@ -42,5 +42,5 @@ def assign_shards(rows: DataFrame, key: str, shards: list[str], *, size: int = 1
     names = F.array(*map(F.lit, shards))
     slots = spark.range(1).select(F.posexplode(F.split(F.lit(",".join(map(str, table))), ",")).alias(slot, "k")).select(
         slot, F.get(names, F.col("k").cast("int")).alias("shard"))
-    return (rows.drop("shard").withColumn(slot, F.pmod(F.xxhash64(F.col(key)), F.lit(len(table))).cast("int"))
+    return (rows.withColumn(slot, F.pmod(F.xxhash64(F.col(key)), F.lit(len(table))).cast("int")).drop("shard")
             .join(F.broadcast(slots), slot).drop(slot))

@@ -67,7 +67,7 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule], *, block
              .groupBy("block").agg(*(F.bit_or(w).alias(f"all {w}") for w in WORDS)).withColumnRenamed("block", "listed block"))
     url, names = F.col("url"), [f"{r.host}{r.path}" for r in rules]
     order = sorted(range(len(rules)), key=lambda i: -len(names[i]))
-    pages = pages.withColumns({"host": url_host(url), "path": url_path(url)})
+    pages = pages.drop("host", "path", "rule", "verdict").withColumns({"host": url_host(url), "path": url_path(url)})
     pick = lambda values: F.coalesce(*(F.when(rules[i].fits(F.col("host"), F.col("path")), values[i]) for i in order), F.lit(None).cast("string"))
     judged = pages.withColumns({"rule": pick(names), "verdict": pick([r.verdict for r in rules])})
 

@@ -202,3 +202,14 @@ def test_every_language_has_a_reference(spark):
     rows = [(i, made_up_language(rng, "abcdefghijklmnop")(60), f"l{i}") for i in range(230)]
     found = quality.language_references(docs(spark, rows))
     assert len(found) == 230 and {r.lang for r in found} == {lang for *_, lang in rows}
+
+
+def test_columns_named_like_results_and_items_without_id(spark):
+    page = spark.createDataFrame([("http://a.com/x", 1, 2, 3, 4)], "url string, verdict int, rule int, host int, path int")
+    found = url_filter.filter_urls(page, page.select("url"), [url_filter.Rule("allow", "org", "/")]).collect()
+    assert [(r.host, r.verdict) for r in found] == [("a.com", "block")]
+    assert {r.shard for r in sharding.assign_shards(spark.createDataFrame([("k",)], "shard string"), "shard", ["a"]).collect()} == {"a"}
+    item = "a passage of a test set that nobody should ever learn by heart"
+    items = spark.createDataFrame([(None, item), (1, item + " at all")], "item_id long, text string")
+    match, = decontamination.find_benchmark(docs(spark, [(1, item + " at all", "en")]), items).collect()
+    assert [m.item_id for m in match.matches] == [None, 1]
