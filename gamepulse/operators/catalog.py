@@ -254,3 +254,17 @@ def retrain_decision(snapshots: DataFrame, training_runs: DataFrame, *, as_of=No
     return j.select(F.coalesce("new_games", F.lit(0)).cast("bigint").alias("new_games"),
                     F.coalesce("total_games", F.lit(0)).cast("bigint").alias("total_games"),
                     "last_training", F.coalesce(retrain, F.lit(False)).alias("retrain"))
+
+
+def creator_scoreboard(listed: DataFrame, leaders: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per creator: listed, active and successful games, their players, and the most played game.
+
+    ``listed`` has (creator_id, game_id), repeats allowed; a game that several creators list counts for each. Active
+    games have a row in ``leaders`` (game_id, avg_playing), successful ones are marked in ``labels``.
+    """
+    games = (listed.select("creator_id", "game_id").distinct().join(leaders.select("game_id", "avg_playing"), "game_id", "left")
+             .join(labels.where("is_successful").select("game_id", F.lit(True).alias("successful")), "game_id", "left"))
+    best = F.max(F.when(F.col("avg_playing").isNotNull(), F.struct("avg_playing", (-F.col("game_id")).alias("id"))))
+    return games.groupBy("creator_id").agg(
+        F.count("*").alias("listed_games"), F.count("avg_playing").alias("active_games"), F.count("successful").alias("successful_games"),
+        F.coalesce(F.sum("avg_playing"), F.lit(0.0)).alias("total_playing"), (-best["id"]).alias("best_game_id"))

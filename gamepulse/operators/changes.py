@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamepulse.functions.timefn import minus_days, plus_days, ts_lit, whole_days
+from gamepulse.functions.stats import grouped_quantile
+from gamepulse.functions.timefn import MICROS_PER_DAY, elapsed_micros, minus_days, plus_days, ts_lit, whole_days
 from gamepulse.operators.assets import ASSET_TYPES, latest_assets, profiled_assets
 
 LOG_COLUMNS = ["game_id", "change_date", "change_type", "old_image_hash", "new_image_hash", "old_art_style",
@@ -197,3 +198,49 @@ def insight_summary(log: DataFrame, keywords: DataFrame, active: DataFrame, *, a
     k = keywords.agg(F.count_if(F.col("success_correlation") > high_lift).alias("high_lift_keywords"))
     n = active.agg(F.count(F.lit(1)).alias("active_keywords"))
     return c.crossJoin(k).crossJoin(n)
+
+
+SIZE_BANDS = [0, 1, 10, 100, 1000, 10_000]  # lower ends, in mean players before a change
+
+
+def change_impact_by_size(log: DataFrame) -> DataFrame:
+    """Impact of scored changes per change type and size band of the game, so that small and large games are compared
+    fairly. Repeated log rows count once; changes without a finite impact or size are left out."""
+    def finite(c: str) -> Column:
+        return F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))
+
+    size = F.lit(SIZE_BANDS[0])
+    for least in SIZE_BANDS[1:]:
+        size = F.when(F.col("players_before_7d") >= least, least).otherwise(size)
+    rows = log.distinct().where(finite("performance_impact") & finite("players_before_7d")).select(
+        "change_type", size.cast("bigint").alias("size_from"), "performance_impact")
+    key = ["change_type", "size_from"]
+    counts = rows.groupBy(*key).agg(F.count("*").alias("change_count"), F.avg("performance_impact").alias("avg_impact"),
+                                    F.count_if(F.col("performance_impact") > 0).alias("positive_changes"))
+    return counts.join(grouped_quantile(rows, key, "performance_impact", 0.5, "median_impact"), key).select(
+        *key, "change_count", "avg_impact", "median_impact", "positive_changes")
+
+
+def artwork_visits(snapshots: DataFrame) -> DataFrame:
+    """Visits a day that each artwork brought its game while it was shown, and which of them did best.
+
+    Two snapshots in a row with the same image make a stretch that showed it. Of several snapshots at one time the one
+    with most visits counts, then the larger hash. Neighbours are found day by day, and days are linked by their first
+    and last snapshots, so a game with very many snapshots isn't sorted in one task.
+    """
+    series = ["game_id", "asset_type"]
+    shown = [snapshots.where(F.length(c) > 0).select("game_id", F.lit(t).alias("asset_type"), "snapshot_time", "visits", F.md5(c).alias("image_hash"))
+             for t, c in ASSET_TYPES.items()]
+    at = F.struct("snapshot_time", "visits", "image_hash")
+    rows = (shown[0].unionByName(shown[1]).groupBy(*series, "snapshot_time").agg(F.max(F.struct("visits", "image_hash")).alias("m"))
+            .select(*series, "snapshot_time", "m.*").select(*series, F.to_date("snapshot_time").alias("day"), at.alias("at")))
+    inside = rows.withColumn("before", F.lag("at").over(Window.partitionBy(*series, "day").orderBy("at")))
+    days = rows.groupBy(*series, "day").agg(F.min("at").alias("at"), F.max("at").alias("last"))
+    between = days.withColumn("before", F.lag("last").over(Window.partitionBy(*series).orderBy("day"))).drop("last")
+    found = (inside.unionByName(between).where(F.col("at.image_hash") == F.col("before.image_hash"))
+             .groupBy(*series, F.col("at.image_hash").alias("image_hash")).agg(
+                 (F.sum(elapsed_micros(F.col("before.snapshot_time"), F.col("at.snapshot_time"))) / MICROS_PER_DAY).alias("days_shown"),
+                 F.sum(F.col("at.visits") - F.col("before.visits")).alias("visits_gained"))
+             .withColumn("visits_per_day", F.col("visits_gained") / F.col("days_shown")))
+    best = Window.partitionBy(*series).orderBy(F.desc("visits_per_day"), "image_hash")
+    return found.withColumn("best", F.row_number().over(best) == 1)

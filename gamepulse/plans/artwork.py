@@ -106,6 +106,14 @@ def change_impact(spark: SparkSession, data_dir: str, *, as_of=None, limit: int
                             as_of=as_of)
 
 
+def change_impact_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CH.change_impact_by_size(Tables(spark, data_dir).artwork_changes)
+
+
+def artwork_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CH.artwork_visits(Tables(spark, data_dir).snapshots)
+
+
 def merge_change_log(spark: SparkSession, data_dir: str, *, as_of=None, table_root: str | None = None) -> DataFrame:
     """Append detected changes and fill scored impacts; written as a new log version."""
     t = Tables(spark, data_dir)
@@ -228,3 +236,25 @@ SELECT (SELECT count(*) FROM d) AS positive_changes, (SELECT avg(performance_imp
        (SELECT count(*) FROM keyword_scores WHERE popularity_score > 0.01 OR success_correlation > 1.1)
          AS active_keywords
 """
+
+CHANGE_IMPACT_BY_SIZE_SQL = """
+SELECT change_type, CASE WHEN p >= 10000 THEN 10000 WHEN p >= 1000 THEN 1000 WHEN p >= 100 THEN 100 WHEN p >= 10 THEN 10
+                         WHEN p >= 1 THEN 1 ELSE 0 END AS size_from, count(*) AS change_count, avg(i) AS avg_impact,
+       quantile_cont(i, 0.5) AS median_impact, count(*) FILTER (WHERE i > 0) AS positive_changes
+FROM (SELECT change_type, players_before_7d AS p, performance_impact AS i FROM (SELECT DISTINCT * FROM artwork_changes))
+WHERE isfinite(p) AND isfinite(i) GROUP BY ALL
+"""
+
+ARTWORK_VISITS_SQL = """
+WITH a AS (
+  SELECT game_id, 'icon' AS asset_type, snapshot_time AS t, visits AS v, md5(icon_data) AS h FROM snapshots WHERE octet_length(icon_data) > 0
+  UNION ALL
+  SELECT game_id, 'thumbnail', snapshot_time, visits, md5(thumbnail_data) FROM snapshots WHERE octet_length(thumbnail_data) > 0),
+b AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY game_id, asset_type, t ORDER BY v DESC, h DESC) = 1),
+c AS (SELECT *, lag(h) OVER w AS h0, lag(v) OVER w AS v0, lag(t) OVER w AS t0 FROM b WINDOW w AS (PARTITION BY game_id, asset_type ORDER BY t)),
+d AS (SELECT game_id, asset_type, h AS image_hash, sum(epoch_us(t) - epoch_us(t0)) / 86400000000 AS days_shown, sum(v - v0)::BIGINT AS visits_gained
+      FROM c WHERE h = h0 GROUP BY ALL)
+SELECT *, visits_gained / days_shown AS visits_per_day,
+       row_number() OVER (PARTITION BY game_id, asset_type ORDER BY visits_gained / days_shown DESC, image_hash) = 1 AS best
+FROM d
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gamepulse.operators import catalog as C
+from gamepulse.operators.ingest import creator_catalog
 from gamepulse.operators.series import series_features as _series
 from gamepulse.sources.tables import Tables, run_sql
 
@@ -69,6 +70,13 @@ def retrain_decision(spark: SparkSession, data_dir: str, *, as_of=None) -> DataF
     return C.retrain_decision(t.snapshots, t.training_runs, as_of=as_of)
 
 
+def creator_scoreboard(spark: SparkSession, data_dir: str, *, as_of=None) -> DataFrame:
+    """Tracked creators compared by the players and successes of their own and their groups' games."""
+    t = Tables(spark, data_dir)
+    return C.creator_scoreboard(creator_catalog(t.responses), C.recent_leaders(t.games, t.snapshots, as_of=as_of, limit=None),
+                                success_labels(spark, data_dir, as_of=as_of))
+
+
 NAMED_GAMES = """
 SELECT g.id, g.name, count(*) AS snapshots, avg(s.playing) AS avg_playing, max(s.playing) AS max_playing
 FROM games g JOIN snapshots s ON s.game_id = g.id

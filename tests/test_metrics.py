@@ -2,6 +2,7 @@ import datetime as dt
 
 import pytest
 
+from gamepulse.operators.catalog import creator_scoreboard
 from gamepulse.operators.series import series_features
 
 SCHEMA = ("game_id bigint, snapshot_time timestamp_ntz, playing int, visits bigint, favorites int, "
@@ -41,3 +42,11 @@ def test_series_small_counts(spark):
     assert two.playing_trend == 0.0
     (four,) = _series(spark, SERIES[:4])
     assert four.playing_acceleration == 0.0 and four.playing_trend != 0.0
+
+
+def test_creator_scoreboard(spark):
+    listed = spark.createDataFrame([(1, 10), (1, 10), (1, 11), (1, 12), (2, 10), (3, 99)], "creator_id bigint, game_id bigint")
+    leaders = spark.createDataFrame([(10, 5.0), (11, 5.0), (12, 1.5), (50, 9.0)], "game_id bigint, avg_playing double")
+    labels = spark.createDataFrame([(10, True), (11, False), (99, True)], "game_id bigint, is_successful boolean")
+    found = {tuple(r) for r in creator_scoreboard(listed, leaders, labels).collect()}
+    assert found == {(1, 3, 3, 1, 11.5, 10), (2, 1, 1, 1, 5.0, 10), (3, 1, 0, 1, 0.0, None)}
