@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamepulse.functions.timefn import ts_lit
 from gamepulse.operators import keywords as K
 from gamepulse.operators import text_features as X
 from gamepulse.operators.catalog import popular_cohort as _cohort
-from gamepulse.session import new_run_folder
+from gamepulse.session import new_run_folder, work_dir
 from gamepulse.sources.store import VersionedTable
 from gamepulse.sources.tables import Tables
 
@@ -70,6 +74,40 @@ def keyword_lift(spark: SparkSession, data_dir: str, *, as_of=None) -> DataFrame
     return K.keyword_lift(cohort, K.keyword_candidates(cohort))
 
 
+def week_ends(snapshots: DataFrame, as_of=None) -> list[dt.datetime]:
+    """``as_of`` and every seventh day before it, as long as a snapshot lies in the week that ends there."""
+    first, end = snapshots.where(F.col("snapshot_time") <= ts_lit(as_of)).agg(F.min("snapshot_time"), F.max(ts_lit(as_of))).first()
+    return [] if first is None else [end - dt.timedelta(days=7 * k) for k in range((end - first) // dt.timedelta(days=7) + 1)]
+
+
+def keyword_lift_trend(spark: SparkSession, data_dir: str, *, as_of=None) -> DataFrame:
+    """Keyword lift week by week, beside the week before, to tell rising keywords from fading ones.
+
+    Each week has its own popular cohort, read from that week's snapshots alone. A keyword found in any week is
+    measured in all of them.
+    """
+    t = Tables(spark, data_dir)
+    return lift_by_week(t.games, t.snapshots, as_of=as_of)
+
+
+def lift_by_week(games: DataFrame, snapshots: DataFrame, *, as_of=None) -> DataFrame:
+    """See ``keyword_lift_trend``. The plan has a branch for each week, over cohorts of at most 500 games."""
+    work_dir(games.sparkSession)
+    schema = "week_end timestamp_ntz, keyword string, game_count int, popularity_score double, success_correlation double"
+    weeks = week_ends(snapshots, as_of)
+    found = games.sparkSession.createDataFrame([], schema)
+    if weeks:
+        cohorts = reduce(DataFrame.unionByName, (
+            _cohort(games, snapshots, as_of=w, days=7).withColumn("week_end", ts_lit(w)) for w in weeks)).checkpoint()
+        each = [cohorts.where(F.col("week_end") == ts_lit(w)) for w in weeks]
+        candidates = reduce(DataFrame.unionByName, map(K.keyword_candidates, each)).distinct().checkpoint()
+        found = reduce(DataFrame.unionByName, (
+            K.keyword_lift(c, candidates).withColumn("week_end", ts_lit(w)) for c, w in zip(each, weeks))).select(found.columns).checkpoint()
+    earlier = found.select((F.col("week_end") + F.expr("INTERVAL 7 DAYS")).alias("week_end"), "keyword",
+                           F.col("success_correlation").alias("previous_correlation"))
+    return found.join(earlier, ["week_end", "keyword"], "left").select(*found.columns, "previous_correlation")
+
+
 def upsert_keywords(spark: SparkSession, data_dir: str, *, as_of=None, table_root: str | None = None) -> DataFrame:
     """Merge fresh keyword scores into the stored table and write it as a new version."""
     table = VersionedTable(spark, table_root or f"{new_run_folder(spark, 'keywords')}/keyword_scores")

@@ -58,3 +58,21 @@ def test_upsert_keywords_keeps_first_seen(spark):
     again = K.upsert_keywords(K.upsert_keywords(stored, fresh, as_of="2025-05-01 00:00:00"), fresh,
                               as_of="2025-05-01 00:00:00")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.values()))
+
+
+def test_lift_by_week_beside_the_week_before(spark):
+    """Made-up games over two full weeks and a gap: the racing games gain players, the others stay."""
+    from datetime import datetime, timedelta
+
+    from gamepulse.plans.keywords import lift_by_week
+
+    end = datetime(2025, 5, 1)
+    games = [(i, "Street racing" if i < 4 else "Cosy farm", None) for i in range(8)]
+    players = {0: lambda i: 30 if i < 4 else 10, 1: lambda i: 10, 3: lambda i: 20 if i < 4 else 10}  # by weeks ago
+    rows = [(i, end - timedelta(days=7 * w, hours=h), f(i), 1, 1, 1, 1) for w, f in players.items() for i in range(8) for h in range(5)]
+    rows.append((0, end - timedelta(days=28), 500, 1, 1, 1, 1))  # belongs to the week that ends then, alone
+    found = lift_by_week(spark.createDataFrame(games, "id bigint, name string, description string"),
+                         spark.createDataFrame(rows, "game_id bigint, snapshot_time timestamp_ntz, playing int, visits bigint, "
+                                               "favorites int, likes int, dislikes int"))
+    racing = {(end - r.week_end).days: tuple(r)[2:] for r in found.where("keyword = 'racing'").collect()}
+    assert racing == {0: (4, 0.5, 1.5, 1.0), 7: (4, 0.5, 1.0, None), 21: (4, 0.5, pytest.approx(4 / 3), None)}
