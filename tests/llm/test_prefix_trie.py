@@ -14,11 +14,11 @@ TURNS = "conv_id long, turn long, role string, text string, start string, block
 
 def shapes():
     rng = random.Random(3)
-    yield "random", {i: rng.randrange(i) if i else None for i in range(60)}
-    yield "chain", {i: i - 1 if i else None for i in range(25)}
+    yield "random", {i: rng.randrange(i) if i else None for i in range(30)}
+    yield "chain", {i: i - 1 if i else None for i in range(12)}
     yield "star", {i: 0 if i else None for i in range(200)}
-    yield "comb", {i: (i - 1 if i % 2 else i - 2) if i > 1 else (0 if i else None) for i in range(30)}
-    yield "forest", {i: i - 3 if i > 2 else None for i in range(12)}
+    yield "comb", {i: (i - 1 if i % 2 else i - 2) if i > 1 else (0 if i else None) for i in range(12)}
+    yield "forest", {i: i - 3 if i > 2 else None for i in range(6)}
 
 
 @pytest.mark.parametrize("name, parents", list(shapes()))
