@@ -1,10 +1,8 @@
-"""Per-image measurements on a decoded RGB array (NumPy, run inside Spark tasks).
+"""Edges, text-like regions and main colours of one decoded image (NumPy, run inside Spark tasks).
 
-One call measures everything the trend and model profiles need, so each
-distinct artwork is decoded once. Undecodable images get the stated defaults.
-Edges follow Canny (1986) with a 3x3 Sobel gradient, L1 magnitude,
-non-maximum suppression and hysteresis; exact parity with any particular
-library is not claimed.
+These follow connected pixels or repeat until they settle, which rows of pixels can't express in one pass. Edges follow
+Canny (1986) with a 3x3 Sobel gradient, L1 magnitude, non-maximum suppression and hysteresis; exact parity with any
+particular library is not claimed.
 """
 
 from __future__ import annotations
@@ -12,42 +10,9 @@ from __future__ import annotations
 import hashlib
 import numpy as np
 
-from gamepulse.functions.png import decode_rgb
-
 TAN_22_5 = 0.4142135623730951
 TAN_67_5 = 2.414213562373095
 
-# Field -> value for an image that cannot be decoded.
-DEFAULTS = {
-    "decoded": False, "width": 0, "height": 0, "aspect_ratio": 1.0, "total_pixels": 0,
-    "red_mean": 128.0, "green_mean": 128.0, "blue_mean": 128.0, "red_std": 0.0, "green_std": 0.0, "blue_std": 0.0,
-    "rgb_brightness": 128.0, "rgb_contrast": 0.0,
-    "hue_mean": 0.0, "saturation_mean": 0.0, "brightness_mean": 50.0, "hue_std": 0.0, "saturation_std": 0.0,
-    "brightness_std": 0.0, "color_variance": 0.0,
-    "model_hue_mean": 0.0, "model_saturation_mean": 0.0, "model_brightness_mean": 50.0, "model_color_variance": 0.0,
-    "color_diversity": 0.0, "brightness_grey": 128.0, "contrast_grey": 0.0, "texture_variance": 0.0,
-    "central_focus": 0.0, "symmetry_score": 0.0, "edge_density": 0.0, "text_regions": 0,
-    "dominant_colors": None,
-}
-
-INT_FIELDS = {"width", "height", "total_pixels", "text_regions"}
-
-
-def hsv(pixels: np.ndarray):
-    """(N, 3) uint8 RGB -> H in [0, 360), S and V in [0, 100] (hexcone rule)."""
-    p = pixels.astype(np.float64) / 255.0
-    r, g, b = p[:, 0], p[:, 1], p[:, 2]
-    mx, mn = p.max(axis=1), p.min(axis=1)
-    d = mx - mn
-    v = mx * 100.0
-    s = np.where(mx > 0, d / np.where(mx > 0, mx, 1.0), 0.0) * 100.0
-    safe = np.where(d > 0, d, 1.0)
-    rc, gc, bc = (mx - r) / safe, (mx - g) / safe, (mx - b) / safe
-    h = np.where(r == mx, bc - gc, np.where(g == mx, 2.0 + rc - bc, 4.0 + gc - rc))
-    h = np.mod(h / 6.0, 1.0) * 360.0
-    h = np.where(d > 0, h, 0.0)
-    return h, s, v
-
 
 def grey(rgb: np.ndarray) -> np.ndarray:
     f = 0.299 * rgb[:, :, 0] + 0.587 * rgb[:, :, 1] + 0.114 * rgb[:, :, 2]
@@ -59,11 +24,6 @@ def _pad(a: np.ndarray, n: int = 1) -> np.ndarray:
     return np.pad(a, n, mode=mode)
 
 
-def laplacian(g: np.ndarray) -> np.ndarray:
-    p = _pad(g)
-    return p[:-2, 1:-1] + p[2:, 1:-1] + p[1:-1, :-2] + p[1:-1, 2:] - 4 * p[1:-1, 1:-1]
-
-
 def canny(g: np.ndarray, low: float = 50, high: float = 150) -> np.ndarray:
     h, w = g.shape
     p = _pad(g)
@@ -230,42 +190,7 @@ def dominant_colors(pixels: np.ndarray, seed_text: str, k: int = 5, sample: int
     return [tuple(float(v) for v in c[j]) for j in order]
 
 
-def measure(data: bytes | None, image_hash: str, *, trend_stride: int = 50, model_stride: int = 100,
-            with_regions: bool = True, with_palette: bool = True) -> dict:
-    """All measurements of one artwork."""
-    out = dict(DEFAULTS)
-    out["file_size"] = len(data) if data is not None else 0
-    rgb = decode_rgb(data)
-    if rgb is None:
-        out["dominant_colors"] = [(128.0, 128.0, 128.0)] * 5
-        return out
-    h, w, _ = rgb.shape
-    px = rgb.reshape(-1, 3)
-    f = px.astype(np.float64)
-    means, stds = f.mean(axis=0), f.std(axis=0)
-    out.update(decoded=True, width=w, height=h, aspect_ratio=w / h, total_pixels=w * h,
-               red_mean=means[0], green_mean=means[1], blue_mean=means[2],
-               red_std=stds[0], green_std=stds[1], blue_std=stds[2],
-               rgb_brightness=float(means.mean()), rgb_contrast=float(stds.mean()))
-    for prefix, stride in (("", trend_stride), ("model_", model_stride)):
-        hh, ss, vv = hsv(px[::stride])
-        out[f"{prefix}hue_mean"], out[f"{prefix}saturation_mean"] = hh.mean(), ss.mean()
-        out[f"{prefix}brightness_mean"], out[f"{prefix}color_variance"] = vv.mean(), ss.var()
-        if not prefix:
-            out.update(hue_std=hh.std(), saturation_std=ss.std(), brightness_std=vv.std())
-    out["color_diversity"] = len(np.unique(px, axis=0)) / len(px)
-    g = grey(rgb)
-    out["brightness_grey"], out["contrast_grey"] = g.mean(), g.std()
-    out["texture_variance"] = laplacian(g).var()
-    total_var = g.var()
-    centre = g[max(0, h // 2 - h // 4):min(h, h // 2 + h // 4), max(0, w // 2 - w // 4):min(w, w // 2 + w // 4)]
-    cvar = centre.var() if centre.size else 0.0
-    out["central_focus"] = cvar / total_var if total_var > 0 else 0.0
-    half = w // 2
-    out["symmetry_score"] = (1.0 - np.abs(g[:, :half] - g[:, ::-1][:, :half]).mean() / 255.0) if half > 0 else 0.0
-    out["edge_density"] = canny(g).mean()
-    if with_regions:
-        out["text_regions"] = text_regions(g)
-    out["dominant_colors"] = dominant_colors(px, image_hash) if with_palette else [(128.0, 128.0, 128.0)] * 5
-    return {k: (int(v) if k in INT_FIELDS else (float(v) if isinstance(v, (np.floating, np.integer)) else v))
-            for k, v in out.items()}
+def rgb_pixels(width: int, height: int, channels: int, data: bytes) -> np.ndarray:
+    """Pixels as (height, width, 3), from one grey byte or blue, green, red and perhaps alpha each."""
+    px = np.frombuffer(data, np.uint8).reshape(height, width, channels)
+    return np.repeat(px, 3, axis=2) if channels == 1 else px[:, :, 2::-1]

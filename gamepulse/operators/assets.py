@@ -3,9 +3,9 @@
 Snapshots repeat an image's bytes until the game changes it, so images are
 hashed map-side (MD5 of the bytes) and reduced to one row per distinct hash
 before anything heavy happens; partial aggregation ships at most one copy of
-each image per map task. Decoding and measuring run once per distinct image in
-``mapInPandas``; the style rules are JVM-side ``when`` chains over the
-measured columns.
+each image per map task. Each distinct image is decoded once, by Spark's image
+source; most measures are aggregates over its pixels (``operators/pixels.py``),
+and the style rules are JVM-side ``when`` chains over the measured columns.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from gamepulse.functions.imaging import measure
+from gamepulse.functions import imaging
 from gamepulse.functions.timefn import ts_lit
+from gamepulse.operators import pixels
+from gamepulse.sources.images import decoded_images
 
 ASSET_TYPES = {"icon": "icon_data", "thumbnail": "thumbnail_data"}
 
@@ -48,47 +49,30 @@ def content_hashes(snapshots: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).groupBy("image_hash").agg(F.first("byte_size").alias("byte_size"))
 
 
-FEATURE_SCHEMA = T.StructType([
-    T.StructField("image_hash", T.StringType()),
-    T.StructField("decoded", T.BooleanType()),
-    T.StructField("width", T.IntegerType()),
-    T.StructField("height", T.IntegerType()),
-    T.StructField("aspect_ratio", T.DoubleType()),
-    T.StructField("total_pixels", T.LongType()),
-    T.StructField("file_size", T.IntegerType()),
-    *[T.StructField(n, T.DoubleType()) for n in (
-        "red_mean", "green_mean", "blue_mean", "red_std", "green_std", "blue_std", "rgb_brightness",
-        "rgb_contrast", "hue_mean", "saturation_mean", "brightness_mean", "hue_std", "saturation_std",
-        "brightness_std", "color_variance", "model_hue_mean", "model_saturation_mean", "model_brightness_mean",
-        "model_color_variance", "color_diversity", "brightness_grey", "contrast_grey", "texture_variance",
-        "central_focus", "symmetry_score", "edge_density")],
-    T.StructField("text_regions", T.IntegerType()),
-    T.StructField("dominant_colors", T.ArrayType(T.StructType([
-        T.StructField("r", T.DoubleType()), T.StructField("g", T.DoubleType()), T.StructField("b", T.DoubleType())]))),
-])
-
-
-def measure_assets(assets: DataFrame, *, trend_stride: int = 50, model_stride: int = 100) -> DataFrame:
-    """Decode and measure each distinct artwork once (Arrow batches, NumPy inside)."""
-    names = [f.name for f in FEATURE_SCHEMA.fields]
+def shape_measures(images: DataFrame) -> DataFrame:
+    """Share of edge pixels, number of text-like regions and five main colours of each decodable image."""
 
     def run(batches):
-        for pdf in batches:
+        for batch in batches:
             rows = []
-            for h, content in zip(pdf["image_hash"], pdf["content"]):
-                m = measure(content, h, trend_stride=trend_stride, model_stride=model_stride)
-                m["image_hash"] = h
-                m["dominant_colors"] = [{"r": r, "g": g, "b": b} for r, g, b in m["dominant_colors"]]
-                rows.append(m)
-            yield pd.DataFrame(rows, columns=names)
-
-    # Decoding is CPU-bound while the distinct-image table is small in bytes,
-    # so adaptive coalescing would pack it into a few tasks (a hash repartition
-    # on image_hash is folded into the aggregate's shuffle and coalesced too).
-    # A round-robin repartition of the deduplicated rows keeps every core busy;
-    # Spark sorts before it, so a retried task sees the same rows.
-    n = int(assets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return assets.select("image_hash", "content").repartition(n).mapInPandas(run, FEATURE_SCHEMA)
+            for r in batch.itertuples():
+                rgb = imaging.rgb_pixels(r.width, r.height, r.channels, r.data)
+                grey = imaging.grey(rgb)
+                colors = [dict(zip("rgb", c)) for c in imaging.dominant_colors(rgb.reshape(-1, 3), r.image_hash)]
+                rows.append((r.image_hash, imaging.canny(grey).mean(), imaging.text_regions(grey), colors))
+            yield pd.DataFrame(rows, columns=["image_hash", "edge_density", "text_regions", "dominant_colors"])
+
+    return images.where("width > 0").select("image_hash", "width", "height", "channels", "data").mapInPandas(
+        run, "image_hash string, edge_density double, text_regions int, dominant_colors array<struct<r:double,g:double,b:double>>")
+
+
+def measure_assets(images: DataFrame) -> DataFrame:
+    """All measures of each image; one that can't be decoded gets defaults."""
+    grey = F.struct(*(F.lit(128.0).alias(c) for c in "rgb"))
+    return (pixels.geometry(images).join(pixels.pixel_measures(images), "image_hash", "left")
+            .join(shape_measures(images), "image_hash", "left")
+            .fillna(pixels.DEFAULTS | {"edge_density": 0.0, "text_regions": 0})
+            .withColumn("dominant_colors", F.coalesce("dominant_colors", F.array(*[grey] * 5))))
 
 
 def with_faces(features: DataFrame, faces: DataFrame | None = None) -> DataFrame:
@@ -189,7 +173,7 @@ def profiled_assets(snapshots: DataFrame, *, hashes: DataFrame | None = None, fa
     assets = asset_table(snapshots)
     if hashes is not None:
         assets = assets.join(hashes.select("image_hash").distinct(), "image_hash", "left_semi")
-    return image_profiles(with_faces(measure_assets(assets), faces), brightness_scale=brightness_scale)
+    return image_profiles(with_faces(measure_assets(decoded_images(assets)), faces), brightness_scale=brightness_scale)
 
 
 def latest_assets(snapshots: DataFrame, *, as_of=None) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from gamepulse.operators import assets as A
 from gamepulse.operators import changes as CH
 from gamepulse.operators import keywords as K
+from gamepulse.operators import pixels as P
 from gamepulse.session import new_run_folder
+from gamepulse.sources.images import decoded_images
 from gamepulse.sources.store import VersionedTable
 from gamepulse.sources.tables import Tables
 
@@ -30,33 +32,49 @@ def profiles(spark: SparkSession, data_dir: str, *, brightness_scale: float = 1.
     return A.profiled_assets(Tables(spark, data_dir).snapshots, brightness_scale=brightness_scale)
 
 
+def _images(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decoded_images(A.asset_table(Tables(spark, data_dir).snapshots))
+
+
+def _pixel_measures(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Measures of every image's pixels, with the defaults of images that can't be decoded."""
+    images = _images(spark, data_dir)
+    found = images.select("image_hash").join(P.pixel_measures(images), "image_hash", "left")
+    return found.fillna(P.DEFAULTS).select("image_hash", *columns)
+
+
 def asset_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles(spark, data_dir).select("image_hash", "width", "height", "aspect_ratio", "total_pixels",
-                                            "file_size", "decoded")
+    """Width, height, aspect ratio, pixels and bytes of each distinct artwork."""
+    return P.geometry(_images(spark, data_dir)).select("image_hash", "width", "height", "aspect_ratio", "total_pixels",
+                                                       "file_size", "decoded")
 
 
 def rgb_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles(spark, data_dir).select(
-        "image_hash", "red_mean", "green_mean", "blue_mean", "red_std", "green_std", "blue_std",
-        F.col("rgb_brightness").alias("brightness"), F.col("rgb_contrast").alias("contrast"))
+    """Mean and deviation of each artwork's red, green and blue."""
+    found = _pixel_measures(spark, data_dir, "red_mean", "green_mean", "blue_mean", "red_std", "green_std", "blue_std",
+                            "rgb_brightness", "rgb_contrast")
+    return found.withColumnsRenamed({"rgb_brightness": "brightness", "rgb_contrast": "contrast"})
 
 
 def hsv_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles(spark, data_dir).select(
-        "image_hash", "hue_mean", "saturation_mean", "brightness_mean", "hue_std", "saturation_std",
-        "brightness_std", "color_variance")
+    """Mean and deviation of hue, saturation and value over every 50th pixel of each artwork."""
+    return _pixel_measures(spark, data_dir, "hue_mean", "saturation_mean", "brightness_mean", "hue_std", "saturation_std",
+                           "brightness_std", "color_variance")
 
 
 def color_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles(spark, data_dir).select("image_hash", "color_diversity")
+    """Distinct colours of each artwork for each of its pixels."""
+    return _pixel_measures(spark, data_dir, "color_diversity")
 
 
 def texture_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles(spark, data_dir).select("image_hash", "brightness_grey", "contrast_grey", "texture_variance")
+    """Grey level, its deviation, and how much pixels differ from their neighbours."""
+    return _pixel_measures(spark, data_dir, "brightness_grey", "contrast_grey", "texture_variance")
 
 
 def composition(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles(spark, data_dir).select("image_hash", "central_focus", "symmetry_score")
+    """How much of each artwork's contrast lies in its centre, and how alike its left and right halves are."""
+    return _pixel_measures(spark, data_dir, "central_focus", "symmetry_score")
 
 
 def dominant_colors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,24 +4,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gamepulse.functions.png import decode_rgb, encode_rgb
 from gamepulse.operators import assets as A
 from gamepulse.operators import changes as CH
 
+import png
+
 SNAP = ("game_id bigint, snapshot_time timestamp_ntz, playing int, visits bigint, favorites int, likes int, "
         "dislikes int, icon_data binary, thumbnail_data binary")
 
 
 def solid(rgb, size=16):
-    return encode_rgb(np.full((size, size, 3), rgb, dtype=np.uint8))
-
-
-def test_png_round_trip_and_bad_bytes():
-    px = np.random.default_rng(1).integers(0, 256, (7, 5, 3), dtype=np.uint8)
-    assert (decode_rgb(encode_rgb(px)) == px).all()
-    assert decode_rgb(b"not a png") is None
-    assert decode_rgb(encode_rgb(px)[:40]) is None  # truncated
-    assert decode_rgb(b"") is None
+    return png.encode(np.full((size, size, 3), rgb, dtype=np.uint8))
 
 
 @pytest.mark.parametrize("rgb,art,visual", [
@@ -48,17 +41,6 @@ def test_corrupt_image_gets_defaults(spark):
     assert p.aspect_ratio == 1.0 and p.width == 0
 
 
-def test_hsv_matches_colorsys():
-    import colorsys
-
-    from gamepulse.functions.imaging import hsv
-    px = np.random.default_rng(3).integers(0, 256, (500, 3), dtype=np.uint8)
-    h, s, v = hsv(px)
-    for i, (r, g, b) in enumerate(px):
-        hh, ss, vv = colorsys.rgb_to_hsv(r / 255, g / 255, b / 255)
-        assert h[i] == pytest.approx(hh * 360) and s[i] == pytest.approx(ss * 100) and v[i] == pytest.approx(vv * 100)
-
-
 def test_change_impact_golden(spark):
     t = dt.datetime(2024, 3, 1)
     offs = {-30: 50, -7: 100, -3: 999, 0: 999, 8: 150, 31: 250}

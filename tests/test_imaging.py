@@ -1,15 +1,14 @@
 """Vectorised connected components, edge hysteresis and text regions against plain breadth-first searches."""
 
-import hashlib
-import os
 from collections import deque
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from gamepulse.functions import imaging as IM
-from gamepulse.functions.png import decode_rgb
+from gamepulse.operators.assets import asset_table
+from gamepulse.sources.images import decoded_images
+from gamepulse.sources.tables import load
 
 
 def bfs_labels(mask, eight):
@@ -133,20 +132,9 @@ def test_hysteresis_matches_bfs(seed):
     assert np.array_equal(IM.hysteresis(cand, strong), bfs_hysteresis(cand, strong))
 
 
-def test_real_artwork_matches_bfs(data_root):
-    path = os.path.join(data_root, "sf0.001", "snapshots.parquet")
-    cols = pq.read_table(path, columns=["icon_data", "thumbnail_data"]).to_pydict()
-    seen = {}
-    for c in cols.values():
-        for b in c:
-            if b:
-                seen.setdefault(hashlib.md5(b).hexdigest(), b)
-    checked = 0
-    for b in seen.values():
-        rgb = decode_rgb(b)
-        if rgb is None:
-            continue
-        g = IM.grey(rgb)
+def test_real_artwork_matches_bfs(spark, sf_small):
+    images = decoded_images(asset_table(load(spark, sf_small, "snapshots"))).where("width > 0").collect()
+    assert images
+    for r in images:
+        g = IM.grey(IM.rgb_pixels(r.width, r.height, r.channels, r.data))
         assert IM.text_regions(g) == bfs_text_regions(g)
-        checked += 1
-    assert checked > 0

@@ -7,15 +7,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gamepulse.functions.png import encode_rgb
 from gamepulse.operators import styles
 
+import png
+
 SNAPSHOTS = ("game_id bigint, snapshot_time timestamp_ntz, playing int, visits bigint, favorites int, likes int, dislikes int, "
              "icon_data binary, thumbnail_data binary")
 
 
 def test_style_shares_of_the_most_played_games(spark):
-    dark, bright = encode_rgb(np.full((8, 8, 3), 10, np.uint8)), encode_rgb(np.random.default_rng(1).integers(0, 256, (8, 8, 3)))
+    dark, bright = png.encode(np.full((8, 8, 3), 10, np.uint8)), png.encode(np.random.default_rng(1).integers(0, 256, (8, 8, 3)))
     at = lambda day, hour=0: datetime(2025, 4, day, hour)
     row = lambda game, time, playing, icon: (game, time, playing, 1, 1, 1, 1, icon, None)
     rows = [row(1, at(29), 90, dark), row(1, at(30), 90, bright),  # the newest image counts
