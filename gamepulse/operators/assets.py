@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gamepulse.functions import imaging
 from gamepulse.functions.timefn import ts_lit
 from gamepulse.operators import pixels
+from gamepulse.session import work_dir
 from gamepulse.sources.images import decoded_images
 
 ASSET_TYPES = {"icon": "icon_data", "thumbnail": "thumbnail_data"}
@@ -67,12 +68,13 @@ def shape_measures(images: DataFrame) -> DataFrame:
 
 
 def measure_assets(images: DataFrame) -> DataFrame:
-    """All measures of each image; one that can't be decoded gets defaults."""
+    """All measures of each image, computed at once; one that can't be decoded gets defaults."""
+    work_dir(images.sparkSession)
     grey = F.struct(*(F.lit(128.0).alias(c) for c in "rgb"))
     return (pixels.geometry(images).join(pixels.pixel_measures(images), "image_hash", "left")
             .join(shape_measures(images), "image_hash", "left")
             .fillna(pixels.DEFAULTS | {"edge_density": 0.0, "text_regions": 0})
-            .withColumn("dominant_colors", F.coalesce("dominant_colors", F.array(*[grey] * 5))))
+            .withColumn("dominant_colors", F.coalesce("dominant_colors", F.array(*[grey] * 5))).checkpoint())
 
 
 def with_faces(features: DataFrame, faces: DataFrame | None = None) -> DataFrame:

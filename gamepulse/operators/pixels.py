@@ -40,7 +40,7 @@ def pixels(images: DataFrame) -> DataFrame:
     w, h = F.col("width"), F.col("height")
     places = F.sequence(F.lit(0), w * h - 1)
     size = F.col("channels")
-    value = lambda i: F.conv(F.hex(F.substring("data", i * size + 1, F.least(size, F.lit(3)))), 16, 10).cast("int")
+    value = lambda data, i: F.conv(F.hex(F.substring(data, i * size + 1, F.least(size, F.lit(3)))), 16, 10).cast("int")
 
     def grey(colour: Column) -> Column:
         r, g, b = _channels(colour)
@@ -55,9 +55,10 @@ def pixels(images: DataFrame) -> DataFrame:
         return F.struct(i.alias("i"), F.get("colours", i).alias("colour"), F.get("greys", i).alias("grey"),
                         around.alias("around"), at(y, w - 1 - x).alias("mirrored"))
 
-    found = images.where("width > 0").select(
-        "image_hash", "width", "height",
-        F.transform(places, lambda i: value(i) * F.when(size == 1, 0x010101).otherwise(1)).alias("colours"))
+    # The bytes are bound as an array's only element, since reading them from the row copies all of them for every pixel.
+    colours = F.transform(F.array("data"), lambda data: F.transform(
+        places, lambda i: value(data, i) * F.when(size == 1, 0x010101).otherwise(1)))[0]
+    found = images.where("width > 0").select("image_hash", "width", "height", colours.alias("colours"))
     found = found.select("*", F.transform("colours", grey).alias("greys"), F.size(F.array_distinct("colours")).alias("n_colours"))
     return found.select("image_hash", "width", "height", "n_colours", F.inline(F.transform(places, pixel)))
 

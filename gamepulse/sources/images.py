@@ -14,21 +14,23 @@ def decoded_images(assets: DataFrame) -> DataFrame:
     """Decodes ``(image_hash, content)`` into ``(image_hash, file_size, width, height, channels, data)``.
 
     ``data`` holds the pixels row by row, each as one grey byte or as blue, green, red and perhaps alpha. Bytes that are
-    no image give width and height -1. The images are written at once, each as a file of its own under the work folder,
-    named by hash and size; decoding happens in the tasks that read the result.
+    no image give width and height -1. The work is done at once, so that an image is decoded once however often its pixels
+    are read: each image is written as a file of its own under the work folder, named by hash and size, and the decoded
+    ones as a table.
     """
     spark = assets.sparkSession
     folder = new_run_folder(spark, "images")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Distinct images are few bytes but many files: spread them, as adaptive execution would pack them into one task.
     (assets.select(F.concat_ws("-", "image_hash", F.length("content")).alias("key"), F.col("content").cast("string").alias("value"))
-     .repartition(tasks).write.partitionBy("key").text(folder))
+     .repartition(tasks).write.partitionBy("key").text(f"{folder}/files"))
     before = spark.conf.get(LISTING_TASKS)
     spark.conf.set(LISTING_TASKS, tasks)  # the default is a task for each folder
     try:
-        files = spark.read.format("image").option("recursiveFileLookup", True).load(folder)
+        files = spark.read.format("image").option("recursiveFileLookup", True).load(f"{folder}/files")
     finally:
         spark.conf.set(LISTING_TASKS, before)
     key = F.split(F.regexp_extract("image.origin", "key=([^/]+)/", 1), "-")
-    return files.select(key[0].alias("image_hash"), key[1].cast("int").alias("file_size"), "image.width", "image.height",
-                        F.col("image.nChannels").alias("channels"), "image.data")
+    (files.select(key[0].alias("image_hash"), key[1].cast("int").alias("file_size"), "image.width", "image.height",
+                  F.col("image.nChannels").alias("channels"), "image.data").write.parquet(f"{folder}/decoded"))
+    return spark.read.parquet(f"{folder}/decoded")
