@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamepulse.functions.stats import exact_quantile, row_like_ratio, votes
-from gamepulse.functions.timefn import trailing, ts_lit, whole_days
+from gamepulse.functions.timefn import elapsed_micros, trailing, ts_lit, whole_days
 
 SNAPSHOT_COUNTERS = ["playing", "visits", "favorites", "likes", "dislikes"]
 
@@ -268,3 +268,32 @@ def creator_scoreboard(listed: DataFrame, leaders: DataFrame, labels: DataFrame)
     return games.groupBy("creator_id").agg(
         F.count("*").alias("listed_games"), F.count("avg_playing").alias("active_games"), F.count("successful").alias("successful_games"),
         F.coalesce(F.sum("avg_playing"), F.lit(0.0)).alias("total_playing"), (-best["id"]).alias("best_game_id"))
+
+
+def hourly_players(snapshots: DataFrame, *, as_of=None, max_age_hours: int = 168) -> DataFrame:
+    """Players over all games at every full hour up to ``as_of``: ``(hour, game_count, total_playing)``.
+
+    A game counts with its newest snapshot until that is ``max_age_hours`` old; of rows at one time the highest counts.
+    Hours without any game have no row. Each game's snapshots shrink to the newest before each hour, which then adds
+    its players at that hour and takes them away when it is replaced or too old, so no row is repeated for every hour.
+    """
+    epoch = ts_lit("1970-01-01 00:00:00")
+    hours = lambda t: elapsed_micros(epoch, t) / 3_600_000_000
+    last = F.floor(hours(ts_lit(as_of)))
+    newest = (snapshots.where(F.col("snapshot_time") <= ts_lit(as_of))
+              .groupBy("game_id", F.ceil(hours(F.col("snapshot_time"))).alias("start"))
+              .agg(F.max(F.struct("snapshot_time", "playing")).alias("r")))
+    following = F.lead("start").over(Window.partitionBy("game_id").orderBy("start"))
+    end = F.least(following, F.ceil(hours(F.col("r.snapshot_time")) + max_age_hours))
+    playing = F.col("r.playing").cast("long")
+    step = lambda at, sign: F.struct(F.col(at).alias("at"), F.lit(sign).alias("games"), (F.col("playing") * sign).alias("playing"))
+    steps = (newest.select("start", end.alias("end"), playing.alias("playing"))
+             .select(F.inline(F.array(step("start", 1), step("end", -1))))
+             .groupBy("at").agg(F.sum("games").alias("games"), F.sum("playing").alias("playing")))
+    in_order = Window.orderBy("at")  # one row an hour
+    levels = steps.select("at", F.lead("at", 1).over(in_order).alias("next"), F.sum("games").over(in_order).alias("game_count"),
+                          F.sum("playing").over(in_order).alias("total_playing"))
+    until = F.least(F.col("next") - 1, last)
+    return (levels.where((F.col("game_count") > 0) & (F.col("at") <= until))
+            .select(F.explode(F.sequence("at", until)).alias("at"), "game_count", "total_playing")
+            .select(F.timestamp_add("HOUR", F.col("at").cast("int"), epoch).alias("hour"), "game_count", "total_playing"))

@@ -103,6 +103,11 @@ GROUP BY g.id, g.name
 """
 
 
+def hourly_players(spark: SparkSession, data_dir: str, *, as_of=None, max_age_hours: int = 168) -> DataFrame:
+    """Players over all tracked games at every full hour, though each game is measured at its own times."""
+    return C.hourly_players(Tables(spark, data_dir).snapshots, as_of=as_of, max_age_hours=max_age_hours)
+
+
 def latest_training(spark: SparkSession, data_dir: str, *, as_of=None) -> DataFrame:
     return C.latest_training(Tables(spark, data_dir).training_runs, as_of=as_of)
 
@@ -295,3 +300,12 @@ SELECT total_games, successful, success_rate, coalesce(q.playing_q70, 0) AS play
        games AS asset_games, coalesce(a.playing_q80, 0) AS asset_q80, coalesce(a.playing_q70, 0) AS asset_q70
 FROM ({QUICK_SUCCESS_SQL}) q, ({ASSET_LEADER_QUANTILES_SQL}) a
 """
+
+HOURLY_PLAYERS_SQL = f"""
+WITH s AS (SELECT game_id, snapshot_time AS t, max(playing) AS playing FROM snapshots GROUP BY ALL),
+n AS (SELECT *, lead(t) OVER (PARTITION BY game_id ORDER BY t) AS next FROM s),
+h AS (SELECT unnest(generate_series((SELECT date_trunc('hour', min(t)) FROM s), {AS_OF_SQL}, INTERVAL 1 HOUR)) AS hour)
+SELECT hour, count(*) AS game_count, sum(playing)::BIGINT AS total_playing
+FROM h JOIN n ON t <= hour AND t > hour - INTERVAL 7 DAY AND (next IS NULL OR next > hour)
+GROUP BY hour
+"""
