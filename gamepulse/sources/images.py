@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.session import new_run_folder
+from gamepulse.sources.store import filesystem
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -33,4 +34,6 @@ def decoded_images(assets: DataFrame) -> DataFrame:
     key = F.split(F.regexp_extract("image.origin", "key=([^/]+)/", 1), "-")
     (files.select(key[0].alias("image_hash"), key[1].cast("int").alias("file_size"), "image.width", "image.height",
                   F.col("image.nChannels").alias("channels"), "image.data").write.parquet(f"{folder}/decoded"))
+    fs, made = filesystem(spark, f"{folder}/files")
+    fs.delete(made, True)  # one small file an image, all of them written above
     return spark.read.parquet(f"{folder}/decoded")
