@@ -6,8 +6,9 @@ import hashlib
 import numpy as np
 import pytest
 
+from gamepulse.functions import imaging
 from gamepulse.operators import pixels
-from gamepulse.sources.images import decoded_images
+from gamepulse.sources.images import NO_IMAGE, decoded_images, read_png, unfiltered
 
 import png
 
@@ -69,6 +70,36 @@ def test_other_depths_and_bytes_that_are_no_image(spark):
     assert [sizes[name(c)] for c in broken] == [(False, 0, len(c)) for c in broken]
 
 
+def test_row_filters_and_formats(spark):
+    """Filtered rows, as image editors write them, decode to the same pixels, and plain PNGs need no file of their own."""
+    rng = np.random.default_rng(6)
+    for channels in (3, 4):
+        image = rng.integers(0, 256, (11, 7, channels)).astype(int)
+        known = np.pad(image, [(1, 0), (1, 0), (0, 0)])
+        left, up, corner = known[1:, :-1], known[:-1, 1:], known[:-1, :-1]
+        near = np.array([abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)]).argmin(axis=0)
+        guesses = [0 * image, left, up, (left + up) // 2, np.choose(near, [left, up, corner])]
+        kinds = np.arange(11) % 5
+        rows = np.array([image[y] - guesses[k][y] for y, k in enumerate(kinds)]) & 255
+        assert (unfiltered(kinds.astype(np.uint8), rows.astype(np.uint8)) == image).all()
+    plain, grey = rng.integers(0, 256, (3, 5, 3)), rng.integers(0, 256, (3, 5))
+    assert read_png(png.encode(plain)) == (5, 3, 3, plain[:, :, ::-1].astype(np.uint8).tobytes())
+    assert read_png(png.encode(grey)) is None  # left to Spark's image source
+    assert read_png(b"no image") == read_png(png.encode(plain)[:60]) == NO_IMAGE
+
+
+def test_images_of_one_size_are_measured_as_if_alone():
+    """Stacked images keep their own edges, regions and colours."""
+    rng = np.random.default_rng(7)
+    rgb = rng.integers(0, 256, (6, 30, 40, 3)) * (rng.random((6, 30, 40, 1)) < 0.1)
+    names, grey = [f"image {i}" for i in range(6)], imaging.grey(rgb)
+    colours = imaging.dominant_colors(rgb.reshape(6, -1, 3), names)
+    for i in range(6):
+        assert (imaging.canny(grey)[i] == imaging.canny(grey[i])).all()
+        assert imaging.text_regions(grey)[i] == imaging.text_regions(grey[i])
+        assert (imaging.dominant_colors(rgb[i].reshape(1, -1, 3), names[i:i + 1])[0] == colours[i]).all()
+
+
 def test_no_images(spark):
     decoded = decoded_images(table(spark, []))
     assert pixels.geometry(decoded).collect() == pixels.pixel_measures(decoded).collect() == []
