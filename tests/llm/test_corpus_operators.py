@@ -213,3 +213,10 @@ def test_columns_named_like_results_and_items_without_id(spark):
     items = spark.createDataFrame([(None, item), (1, item + " at all")], "item_id long, text string")
     match, = decontamination.find_benchmark(docs(spark, [(1, item + " at all", "en")]), items).collect()
     assert [m.item_id for m in match.matches] == [None, 1]
+
+
+def test_fingerprints_that_fill_several_batches_of_one_key_are_linked(spark):
+    """Numbers below 5,000 agree in all their upper bits, so they meet under one key, which a batch of rows can't hold."""
+    links = simhash.near_links(spark.range(5000).toDF("fp"), distance=3)
+    roots = components.connected_components(links)
+    assert (roots.count(), roots.select("root").distinct().count()) == (5000, 1)
