@@ -78,6 +78,14 @@ def test_repeated_lines_stay_in_the_largest_document(spark, partitions):
     assert found == expected
 
 
+def test_lines_are_cut_in_one_python_step(spark):
+    """Each further step would take a Python worker of its own beside the first, with memory of its own."""
+    cut = line_dedup.drop_repeated_lines(docs(spark, [(i, "a menu line of the site\nmore", "en") for i in range(4)]))
+    kept = cut.withColumn("text", F.col("kept_text")).where("text <> ''").select("text", F.length("text"))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(r.text for r in kept.collect()) == ["a menu line of the site\nmore", "more", "more", "more"]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(8)
     letters = {"aa": "abcdeo", "bb": "klmnou", "cc": "prstui"}
