@@ -103,3 +103,11 @@ def test_images_of_one_size_are_measured_as_if_alone():
 def test_no_images(spark):
     decoded = decoded_images(table(spark, []))
     assert pixels.geometry(decoded).collect() == pixels.pixel_measures(decoded).collect() == []
+
+
+def test_lines_are_few_rows_with_exact_sums(spark):
+    images = [np.full((7, 90, 3), 201), np.random.default_rng(8).integers(0, 256, (5, 30, 3))]
+    decoded = decoded_images(table(spark, map(png.encode, images)))
+    assert pixels.lines(decoded).count() == 7 + 5
+    flat = pixels.pixel_measures(decoded).where("color_diversity < 0.1").first()
+    assert (flat.red_std, flat.contrast_grey, flat.texture_variance, flat.central_focus) == (0, 0, 0, 0)
