@@ -138,3 +138,10 @@ def test_real_artwork_matches_bfs(spark, sf_small):
     for r in images:
         g = IM.grey(IM.rgb_pixels(r.width, r.height, r.channels, r.data))
         assert IM.text_regions(g) == bfs_text_regions(g)
+
+
+def test_narrow_numbers_give_the_same_edges_and_regions():
+    rng = np.random.default_rng(300)
+    g = np.repeat(np.repeat(rng.integers(0, 256, (6, 20, 25)) * (rng.random((6, 20, 25)) < 0.3), 3, axis=1), 3, axis=2)
+    assert np.array_equal(IM.text_regions(g.astype(np.uint8)), IM.text_regions(g.astype(float)))
+    assert np.array_equal(IM.canny(g.astype(np.float32)), IM.canny(g.astype(float)))
