@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,15 @@ def test_substring_matches_equals_brute_force(spark):
     assert got == want
 
 
+def test_substring_matches_in_a_very_long_text(spark):
+    """The work grows with the text's length, not with its square, which takes minutes here."""
+    text = spark.range(1).select("id", F.concat(F.repeat(F.lit("ab🔥 "), 100_000), F.lit("war")).alias("text"))
+    terms = spark.createDataFrame([(x,) for x in ("war", "ba", "🔥 a", "w")], "term string")
+    start = time.monotonic()
+    assert {r.term for r in substring_matches(text, terms).collect()} == {"war", "🔥 a", "w"}
+    assert time.monotonic() - start < 30
+
+
 def test_upsert_keywords_keeps_first_seen(spark):
     stored = spark.createDataFrame(
         [("war", "2025-01-01 00:00:00", 0.1, 1.0, 5, "2025-01-02 00:00:00"),
