@@ -1,5 +1,10 @@
 """Which models the learning job fits."""
 
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
+
+from gamepulse.operators import features as FT
+from gamepulse.operators import models as M
 from gamepulse.plans import learning
 
 
@@ -16,3 +21,16 @@ def test_importance_fits_only_the_forest(monkeypatch):
     job = learning.LearningJob.__new__(learning.LearningJob)
     job.spark, job._models, job.num_trees, job.gbt_rounds = None, None, 1, 1
     assert job.importance() == "random_forest" and fitted == [("random_forest",)]
+
+
+def test_boosting_reads_few_rows_in_one_part(spark, monkeypatch):
+    """Made-up games, spread over many parts; each boosting round would start a task for every part."""
+    parts, fit = [], GBTClassifier._fit
+    monkeypatch.setattr(GBTClassifier, "_fit", lambda self, rows: parts.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    i = F.col("id")
+    games = spark.range(200).repartition(40).select(
+        *((i * n % 17).cast("double").alias(c) for n, c in enumerate(M.NUMERIC, 1)),
+        *(F.concat(F.lit("style"), i % 3).alias(c) for c in FT.CATEGORICAL), (i % 2).cast("double").alias(M.LABEL))
+    model = M.fit_models(games, gbt_rounds=2, names=("gradient_boost",))["gradient_boost"]
+    assert parts == [1]
+    assert model.transform(games).count() == 200
